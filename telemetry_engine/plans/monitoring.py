@@ -10,6 +10,163 @@ from telemetry_engine.operators import monitoring as mon
 from telemetry_engine.operators import reports
 from telemetry_engine.operators.quality import clean_readings
 from telemetry_engine.plans import common
+from telemetry_engine.plans.refine import CLEAN_SQL, SILVER_SQL, STRICT_TIME_SQL
+
+_STRICT = STRICT_TIME_SQL.format(c="timestamp")
+
+# Looser ISO event time (T or space, optional fraction and zone, bare date as
+# midnight), read as UTC.
+LENIENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?') "
+    "THEN try_cast(timestamp AS TIMESTAMP) "
+    "WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})') "
+    "THEN timezone('UTC', try_cast(timestamp AS TIMESTAMPTZ)) "
+    "WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(timestamp AS DATE)::TIMESTAMP END"
+)
+
+# Health row at a fixed reference time (the ``__AS_OF__`` placeholder).
+OPS_SNAPSHOT_SQL_TEMPLATE = f"""
+SELECT count(*) AS total,
+       CAST(trunc((epoch_us(TIMESTAMP '__AS_OF__') - epoch_us(max({LENIENT_TIME_SQL}))) / 1e6) AS BIGINT) AS lag,
+       count(DISTINCT athlete_id) AS unique_athletes
+FROM ({SILVER_SQL})
+"""
+
+FRESHNESS_SQL_TEMPLATE = f"""
+SELECT athlete_id, max({LENIENT_TIME_SQL}) AS newest_event_time,
+       CAST(trunc((epoch_us(TIMESTAMP '__AS_OF__') - epoch_us(max({LENIENT_TIME_SQL}))) / 1e6) AS BIGINT) AS lag_seconds
+FROM ({SILVER_SQL}) WHERE athlete_id IS NOT NULL GROUP BY athlete_id
+"""
+
+BUSIEST_ATHLETES_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+per AS (SELECT athlete_id, count(DISTINCT event_uuid) AS readings FROM s GROUP BY athlete_id)
+SELECT athlete_id, readings, readings / (SELECT count(DISTINCT event_uuid) FROM s) AS share
+FROM per WHERE athlete_id IS NOT NULL
+ORDER BY readings DESC, athlete_id LIMIT 10
+"""
+
+COUNTRY_ACTIVITY_SQL = f"""
+SELECT country, count(DISTINCT athlete_id) AS athletes, count(DISTINCT event_uuid) AS readings
+FROM ({SILVER_SQL}) GROUP BY country
+"""
+
+UNMATCHED_ATHLETES_SQL = f"""
+SELECT c.athlete_id, count(*) AS silver_rows
+FROM ({CLEAN_SQL}) c
+WHERE c.athlete_id IS NULL OR c.athlete_id NOT IN (SELECT athlete_id FROM athletes WHERE athlete_id IS NOT NULL)
+GROUP BY c.athlete_id
+"""
+
+ATHLETE_SUMMARY_SQL = f"""
+SELECT athlete_id, count(*) AS readings, min({_STRICT}) AS first_event_time,
+       max({_STRICT}) AS last_event_time, max(speed) AS max_speed, avg(heart_rate) AS mean_heart_rate
+FROM ({CLEAN_SQL}) GROUP BY athlete_id
+"""
+
+_MOMENTS_SQL = f"""
+SELECT athlete_id, count(*) AS n, avg(speed) AS mx, avg(heart_rate) AS my,
+       var_pop(speed) AS vx, var_pop(heart_rate) AS vy, covar_pop(speed, heart_rate) AS cxy
+FROM ({CLEAN_SQL}) WHERE athlete_id IS NOT NULL AND speed IS NOT NULL GROUP BY athlete_id
+"""
+
+HR_SPEED_CORRELATION_SQL = f"""
+SELECT athlete_id, n, CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS pearson
+FROM ({_MOMENTS_SQL})
+"""
+
+HR_SPEED_REGRESSION_SQL = f"""
+SELECT athlete_id, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM ({_MOMENTS_SQL})
+"""
+
+HR_ANOMALY_SQL = f"""
+WITH m AS (SELECT athlete_id, cxy / vx AS slope, my - cxy / vx * mx AS intercept
+           FROM ({_MOMENTS_SQL}) WHERE n >= 2 AND vx > 0),
+r AS (SELECT c.event_uuid, c.athlete_id, c.speed, c.heart_rate,
+             c.heart_rate - (m.intercept + m.slope * c.speed) AS residual
+      FROM ({CLEAN_SQL}) c JOIN m ON c.athlete_id = m.athlete_id WHERE c.speed IS NOT NULL),
+s AS (SELECT athlete_id, stddev_pop(residual) AS sigma FROM r GROUP BY athlete_id)
+SELECT r.* FROM r JOIN s USING (athlete_id) WHERE s.sigma > 0 AND abs(r.residual) > 3 * s.sigma
+"""
+
+SENSOR_DROPOUTS_SQL = f"""
+WITH t AS (SELECT athlete_id, event_uuid, {_STRICT} AS event_time FROM ({CLEAN_SQL})
+           WHERE athlete_id IS NOT NULL),
+p AS (SELECT athlete_id, lag(event_time) OVER (PARTITION BY athlete_id ORDER BY event_time, event_uuid) AS gap_start,
+             event_time AS gap_end FROM t WHERE event_time IS NOT NULL)
+SELECT athlete_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 10
+"""
+
+HOURLY_VOLUME_SQL = f"""
+SELECT date_trunc('hour', {_STRICT}) AS hour, count(*) AS raw_rows,
+       count(*) FILTER (WHERE heart_rate IS NULL OR event_uuid IS NULL) AS dead_letters,
+       count(*) FILTER (WHERE heart_rate IS NULL OR event_uuid IS NULL OR heart_rate > 220 OR isnan(heart_rate)) AS quarantined,
+       count(DISTINCT event_uuid) FILTER (WHERE heart_rate IS NOT NULL AND event_uuid IS NOT NULL) AS silver_ids
+FROM readings GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (SELECT timezone('UTC', landed_at) AS landed, {_STRICT} AS t FROM readings)
+SELECT date_trunc('hour', landed) AS landing_hour, count(*) AS landed_rows,
+       count(*) FILTER (WHERE (epoch_us(landed) - epoch_us(t)) / 1e6 > 600) AS late_rows,
+       count(*) FILTER (WHERE t IS NULL) AS unknown_time,
+       max((epoch_us(landed) - epoch_us(t)) / 1e6) AS max_delay_seconds
+FROM r GROUP BY 1
+"""
+
+LANDING_BATCHES_SQL = """
+WITH b AS (SELECT source_file, landed_at, count(*) AS records FROM readings GROUP BY 1, 2)
+SELECT source_file, landed_at, records, strftime(timezone('UTC', landed_at), '%Y%m%d-%H%M%S') AS batch_label,
+       count(*) OVER (PARTITION BY source_file) > 1 AS name_collision
+FROM b
+"""
+
+SENSOR_QUALITY_SQL = """
+SELECT athlete_id, count(*) AS raw_rows,
+       count(*) FILTER (WHERE heart_rate IS NULL) AS null_heart_rate,
+       count(*) FILTER (WHERE heart_rate > 220 OR isnan(heart_rate)) AS spikes,
+       count(*) FILTER (WHERE event_uuid IS NULL) AS null_uuid,
+       count(event_uuid) - count(DISTINCT event_uuid) AS repeated_rows
+FROM readings GROUP BY athlete_id
+"""
+
+TIMESTAMP_VALIDATION_SQL = """
+SELECT event_uuid, athlete_id, timestamp, source_file,
+       CASE WHEN timestamp IS NULL THEN 'missing' ELSE 'malformed' END AS problem
+FROM readings
+WHERE (event_uuid IS NOT NULL OR athlete_id IS NOT NULL OR timestamp IS NOT NULL OR heart_rate IS NOT NULL
+       OR speed IS NOT NULL OR location IS NOT NULL)
+  AND (timestamp IS NULL OR NOT regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?'))
+"""
+
+READING_STATUS_SQL = """
+SELECT event_uuid, athlete_id, heart_rate,
+       CASE WHEN heart_rate IS NULL OR heart_rate = 0 THEN 'NULL'
+            WHEN NOT isnan(heart_rate) AND heart_rate > 250 THEN 'OUTLIER' ELSE 'OK' END AS reading_status
+FROM readings
+"""
+
+DUPLICATE_EVENTS_SQL = """
+SELECT event_uuid, count(*) AS copies,
+       count(DISTINCT (event_uuid, athlete_id, timestamp, heart_rate, speed, location)) AS distinct_payloads,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(DISTINCT source_file) AS distinct_files
+FROM readings WHERE event_uuid IS NOT NULL GROUP BY event_uuid HAVING count(*) > 1
+"""
+
+DIMENSION_KEY_AUDIT_SQL = """
+WITH d AS (SELECT athlete_id, count(*) AS rows, count(DISTINCT (name, country, team)) AS distinct_rows
+           FROM athletes GROUP BY athlete_id HAVING count(*) > 1),
+v AS (SELECT athlete_id, count(DISTINCT event_uuid) AS ids FROM readings
+      WHERE heart_rate IS NOT NULL AND event_uuid IS NOT NULL GROUP BY athlete_id)
+SELECT d.athlete_id, d.rows, d.distinct_rows, (d.rows - 1) * coalesce(v.ids, 0) AS extra_silver_rows
+FROM d LEFT JOIN v USING (athlete_id)
+"""
 
 
 def ops_snapshot(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -15,10 +15,69 @@ from telemetry_engine.operators.quality import clean_readings
 from telemetry_engine.operators.scans import clamped_running_sum, exponential_smoothing, running_sum
 from telemetry_engine.operators.series import add_buckets, with_history
 from telemetry_engine.plans import common
+from telemetry_engine.plans.refine import CLEAN_SQL, STRICT_TIME_SQL
 
 ORDER_COLS = ["event_time", "event_uuid"]
 
 
+_SERIES_SQL = f"""
+SELECT event_uuid, athlete_id, heart_rate, speed,
+       row_number() OVER (PARTITION BY athlete_id
+                          ORDER BY {STRICT_TIME_SQL.format(c="timestamp")} NULLS FIRST, event_uuid) AS rn
+FROM ({CLEAN_SQL}) WHERE athlete_id IS NOT NULL
+"""
+
+# Sequential recurrences as recursive SQL, one step per row of each series.
+EXPONENTIAL_SMOOTHING_SQL = f"""
+WITH RECURSIVE s AS ({_SERIES_SQL}),
+r AS (
+    SELECT athlete_id, rn, event_uuid, heart_rate AS v FROM s WHERE rn = 1
+    UNION ALL
+    SELECT s.athlete_id, s.rn, s.event_uuid,
+           CASE WHEN s.heart_rate IS NULL THEN r.v WHEN r.v IS NULL THEN s.heart_rate
+                ELSE r.v + 0.1 * (s.heart_rate - r.v) END
+    FROM r JOIN s ON s.athlete_id = r.athlete_id AND s.rn = r.rn + 1
+)
+SELECT event_uuid, athlete_id, v AS smoothed_hr FROM r
+"""
+
+EXPECTED_HR_SQL = f"""
+WITH RECURSIVE s AS (SELECT *, 60 + 10 * speed AS target FROM ({_SERIES_SQL})),
+r AS (
+    SELECT athlete_id, rn, event_uuid, heart_rate, target AS v FROM s WHERE rn = 1
+    UNION ALL
+    SELECT s.athlete_id, s.rn, s.event_uuid, s.heart_rate,
+           CASE WHEN s.target IS NULL THEN r.v WHEN r.v IS NULL THEN s.target
+                ELSE r.v + 0.1 * (s.target - r.v) END
+    FROM r JOIN s ON s.athlete_id = r.athlete_id AND s.rn = r.rn + 1
+)
+SELECT event_uuid, athlete_id, v AS expected_hr, heart_rate - v AS residual FROM r
+"""
+
+CLAMPED_SPEED_SQL = f"""
+WITH RECURSIVE s AS (
+    SELECT *, speed - lag(speed, 1, 0.0) OVER (PARTITION BY athlete_id ORDER BY rn) AS delta FROM ({_SERIES_SQL})
+),
+r AS (
+    SELECT athlete_id, rn, event_uuid, CASE WHEN delta IS NULL THEN 0.0 ELSE greatest(0.0, least(15.0, delta)) END AS v
+    FROM s WHERE rn = 1
+    UNION ALL
+    SELECT s.athlete_id, s.rn, s.event_uuid,
+           CASE WHEN s.delta IS NULL THEN r.v ELSE greatest(0.0, least(15.0, r.v + s.delta)) END
+    FROM r JOIN s ON s.athlete_id = r.athlete_id AND s.rn = r.rn + 1
+)
+SELECT event_uuid, athlete_id, v AS replay_speed FROM r
+"""
+
+INTEGRATE_TRACK_SQL = f"""
+SELECT event_uuid, athlete_id,
+       43.6426 + 1e-5 * sum(coalesce(speed, 0)) OVER (PARTITION BY athlete_id ORDER BY rn
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lat,
+       -79.3871 + 0.0 AS lon
+FROM ({_SERIES_SQL})
+"""
+
+
 def series_rows(spark: SparkSession, root: str, bucket_unit: str = "hour") -> DataFrame:
     clean = clean_readings(common.bronze(spark, root)).filter(F.col("athlete_id").isNotNull())
     rows = clean.withColumn("event_time", strict_event_time("timestamp"))

@@ -10,6 +10,54 @@ from telemetry_engine.sources.tables import read_table
 
 TOPIC = "sensor_readings"
 
+PARTITION_KEY_SKEW_SQL = """
+WITH k AS (SELECT partition, key, count(*) AS n FROM topic_messages GROUP BY 1, 2)
+SELECT partition, sum(n)::BIGINT AS messages, count(key) AS distinct_keys,
+       coalesce(sum(n) FILTER (WHERE key IS NULL), 0)::BIGINT AS null_keys,
+       max(n) FILTER (WHERE key IS NOT NULL) / sum(n) AS top_key_share
+FROM k GROUP BY partition
+"""
+
+TOPIC_RETRIES_SQL = """
+WITH g AS (
+    SELECT value, count(*) AS copies, min(struct_pack(p := partition, o := "offset")) AS f,
+           count(DISTINCT partition) AS partitions,
+           epoch_ms(max("timestamp")) - epoch_ms(min("timestamp")) AS spread_ms
+    FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+    GROUP BY value HAVING count(*) > 1
+)
+SELECT f.p AS first_partition, f.o AS first_offset, copies, partitions, spread_ms FROM g
+"""
+
+# Resume positions of one group (``__GROUP__`` placeholder) and the messages after them.
+RESUME_SQL_TEMPLATE = """
+WITH b AS (SELECT partition, min("offset") AS earliest FROM topic_messages
+           WHERE topic = 'sensor_readings' GROUP BY 1),
+c AS (SELECT partition, arg_max(committed_offset, struct_pack(t := committed_at, o := committed_offset)) AS committed
+      FROM offset_commits WHERE topic = 'sensor_readings' AND group_id = '__GROUP__' GROUP BY 1),
+r AS (SELECT b.partition, coalesce(c.committed, b.earliest) AS resume FROM b LEFT JOIN c USING (partition))
+SELECT m.partition, m."offset", m.key, m.value
+FROM topic_messages m JOIN r USING (partition)
+WHERE m.topic = 'sensor_readings' AND m."offset" >= r.resume
+"""
+
+CONSUMER_LAG_SQL = """
+WITH b AS (SELECT partition, min("offset") AS earliest, max("offset") AS latest FROM topic_messages
+           WHERE topic = 'sensor_readings' GROUP BY 1),
+g AS (SELECT DISTINCT group_id FROM offset_commits),
+c AS (SELECT group_id, partition,
+             arg_max(committed_offset, struct_pack(t := committed_at, o := committed_offset)) AS committed
+      FROM offset_commits WHERE topic = 'sensor_readings' GROUP BY 1, 2),
+p AS (SELECT g.group_id, b.partition, b.earliest, b.latest, c.committed,
+             coalesce(c.committed, b.earliest) AS resume
+      FROM g CROSS JOIN b LEFT JOIN c ON c.group_id = g.group_id AND c.partition = b.partition)
+SELECT p.group_id, p.partition, p.committed AS committed_offset, p.latest + 1 AS end_offset,
+       p.latest + 1 - p.resume AS lag,
+       (SELECT count(*) FROM topic_messages m WHERE m.topic = 'sensor_readings'
+          AND m.partition = p.partition AND m."offset" >= p.resume) AS pending_messages
+FROM p
+"""
+
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
