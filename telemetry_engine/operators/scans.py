@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_engine.operators.series import BUCKET_COLS, null_safe_join
+from telemetry_engine.operators.series import BUCKET_KEYS, SERIES_KEYS
 
 # The pandas functions below run on executors; shipping this module's code with
 # them means executors need only pandas and numpy, not this package.
@@ -102,7 +102,7 @@ def _scan(
     replay,
 ) -> DataFrame:
     """Run a composable recurrence over each key's series, bucket by bucket."""
-    part = [key, *BUCKET_COLS]
+    part = list(BUCKET_KEYS)
     slim = df.select(*part, *order_cols, value)
 
     def summarize_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -111,24 +111,21 @@ def _scan(
         row.update(summarize(pdf[value].to_numpy()))
         return pd.DataFrame([row])
 
-    key_type = df.schema[key].dataType.simpleString()
-    bk_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in BUCKET_COLS)
-    summaries = slim.groupBy(*part).applyInPandas(
-        summarize_group, f"{key} {key_type}, {bk_types}, {summary_schema}"
-    )
+    bk_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in part)
+    summaries = slim.groupBy(*part).applyInPandas(summarize_group, f"{bk_types}, {summary_schema}")
 
     def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET_COLS, na_position="first", kind="mergesort").reset_index(drop=True)
+        pdf = pdf.sort_values(["_bt", "_bi"], kind="mergesort").reset_index(drop=True)
         states = fold(pdf)
         res = pdf[part].copy()
         for name, values in states.items():
             res[name] = values
         return res
 
-    entering = summaries.groupBy(key).applyInPandas(fold_key, f"{key} {key_type}, {bk_types}, {state_schema}")
+    entering = summaries.groupBy(*SERIES_KEYS).applyInPandas(fold_key, f"{bk_types}, {state_schema}")
 
     state_cols = [s.split()[0] for s in state_schema.split(",")]
-    joined = null_safe_join(df, entering, part, "left")
+    joined = df.join(entering, part, "left")
 
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields)
 
@@ -206,14 +203,14 @@ def running_sum(df: DataFrame, key: str, order: list, value: str, out: str) -> D
     """
     from pyspark.sql.window import Window
 
-    part = [key, *BUCKET_COLS]
+    part = list(BUCKET_KEYS)
     v = F.coalesce(F.col(value), F.lit(0.0))
     totals = df.groupBy(*part).agg(F.sum(v).alias("_bucket_total"))
     before = totals.select(
         *part,
         F.coalesce(
             F.sum("_bucket_total").over(
-                Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in BUCKET_COLS])
+                Window.partitionBy(*SERIES_KEYS).orderBy("_bt", "_bi")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0.0),
@@ -221,5 +218,5 @@ def running_sum(df: DataFrame, key: str, order: list, value: str, out: str) -> D
     )
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = df.withColumn(out, F.sum(v).over(w))
-    joined = null_safe_join(inside, before, part, "left")
+    joined = inside.join(before, part, "left")
     return joined.withColumn(out, F.col(out) + F.col("_before")).drop("_before")

@@ -1,40 +1,59 @@
 """Ordered per-entity series without one task per entity.
 
-A series is the rows sharing a key (an athlete), in a total order. Windows
-partitioned by the key alone would send a busy athlete's whole history to one
-task. Here each series is cut into *buckets* that follow the order (an hour of
-event time by default; rows without a time are split by a prefix of their
-event id, which is the next sort column), so every window partition is one
-(key, bucket) pair.
-
-Look-back across a bucket boundary comes from a small side table: the last
-``n`` rows of every bucket, gathered per key over the preceding buckets by a
-window on the bucket-level table (one row per key and bucket), then joined to
-the first ``n`` rows of each bucket only. The result is exact: each row sees
-the ``n`` rows before it in the whole series.
+A series is the rows sharing a key (an athlete; a null key is one series), in
+a total order. Windows partitioned by the key alone would send a busy
+athlete's whole history to one task. Here each series is cut into *buckets*
+that follow the order (an hour of event time by default; rows without a time
+are split by a prefix of their event id, which is the next sort column), so
+every window partition is one (key, bucket) pair and ordinary window functions
+run inside it.
+
+Look-back across a bucket boundary comes from a small side table built in a
+separate pass over only the columns it needs: the last ``n`` rows of every
+bucket, gathered per key over the preceding buckets by a window on the
+bucket-level table (one row per key and bucket). The main pass joins it on the
+bucket keys; both sides are hash-partitioned on those keys, so the big side is
+not shuffled again. Results equal a window over the whole series.
+
+Bucket keys are never null (nulls are encoded next to a flag), so the joins
+are plain equi-joins that keep the window's partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
-BUCKET_COLS = ["_bk_time", "_bk_id"]
+SERIES_KEYS = ["_k", "_kn"]
+BUCKET_KEYS = ["_k", "_kn", "_bt", "_bi"]
+# Bucket start (microseconds since the epoch) of rows without a time: before
+# every real time.
+_NO_TIME = -(2**63)
 
 
-def add_buckets(df: DataFrame, time_col: str, id_col: str, unit: str = "hour", id_prefix: int = 2) -> DataFrame:
-    """Add order-preserving bucket columns for a series ordered by (time nulls first, id, ...)."""
+def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str = "hour", id_prefix: int = 2) -> DataFrame:
+    """Add non-null series and bucket keys for a series ordered by (time nulls first, id, ...)."""
     t = F.col(time_col)
-    return df.withColumn("_bk_time", F.date_trunc(unit, t)).withColumn(
-        "_bk_id", F.when(t.isNull(), F.substring(F.col(id_col), 1, id_prefix))
+    return (
+        df.withColumn("_k", F.coalesce(F.col(key).cast("string"), F.lit("")))
+        .withColumn("_kn", F.col(key).isNull())
+        .withColumn("_bt", F.coalesce(F.unix_micros(F.date_trunc(unit, t)), F.lit(_NO_TIME).cast("long")))
+        .withColumn("_bi", F.coalesce(F.when(t.isNull(), F.substring(F.col(id_col), 1, id_prefix)), F.lit("")))
     )
 
 
-def last_n(arr: Column | str, n: int) -> Column:
-    """The last ``n`` elements of an array (all of it when shorter)."""
+def drop_buckets(df: DataFrame) -> DataFrame:
+    return df.drop(*BUCKET_KEYS)
+
+
+def last_n(arr: Column | str, n: int | Column) -> Column:
+    """The last ``n`` elements of an array (all of it when shorter, empty for n <= 0)."""
     a = F.col(arr) if isinstance(arr, str) else arr
-    return F.slice(a, F.greatest(F.size(a) - F.lit(n - 1), F.lit(1)), F.lit(n))
+    k = F.lit(n) if isinstance(n, int) else n
+    return F.when(k <= 0, F.slice(a, 1, 0)).otherwise(
+        F.slice(a, F.greatest(F.size(a) - k + F.lit(1), F.lit(1)), F.greatest(k, F.lit(1)))
+    )
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -46,50 +65,50 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def with_history(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    order_desc: list[Column],
-    values: list[str],
-    n: int,
-) -> DataFrame:
-    """Add ``_hist``: array of structs of ``values`` from the ``n`` rows before each row.
+def bucket_window(order: list[Column]) -> WindowSpec:
+    """Window over one (key, bucket) partition in series order."""
+    return Window.partitionBy(*BUCKET_KEYS).orderBy(*order)
+
 
-    ``df`` must carry the bucket columns from :func:`add_buckets`. ``order`` is
-    the total order within a series and ``order_desc`` its exact reverse. The
-    array is oldest first and shorter than ``n`` near the start of a series.
+def lookback(df: DataFrame, order_desc: list[Column], values: list[str], n: int) -> DataFrame:
+    """Per bucket: ``_before``, structs of ``values`` of the last ``n`` rows of earlier buckets.
+
+    ``df`` carries the bucket keys; only the keys, order columns and values
+    are read, so column pruning keeps this pass narrow. Oldest first.
     """
-    part = [key, *BUCKET_COLS]
-    w = Window.partitionBy(*part).orderBy(*order)
-    w_desc = Window.partitionBy(*part).orderBy(*order_desc)
     val = F.struct(*[F.col(v) for v in values])
-    ranked = (
-        df.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_rn_desc", F.row_number().over(w_desc))
-        .withColumn("_hist_in", F.collect_list(val).over(w.rowsBetween(-n, -1)))
-    )
-
-    # Last n rows of every bucket, as one ordered array per (key, bucket).
+    ranked = df.withColumn("_rn_desc", F.row_number().over(bucket_window(order_desc)))
     tails = (
         ranked.filter(F.col("_rn_desc") <= n)
-        .groupBy(*part)
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), val.alias("v")))).alias("_tail"))
-        .select(*part, F.transform("_tail", lambda x: x["v"]).alias("_tail"))
+        .groupBy(*BUCKET_KEYS)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn_desc"), val.alias("v"))), asc=False).alias("_tail"))
+        .select(*BUCKET_KEYS, F.transform("_tail", lambda x: x["v"]).alias("_tail"))
     )
-    # For each bucket, the last n rows of all earlier buckets of the key. Every
-    # non-empty bucket holds at least one row, so n earlier buckets suffice.
-    bucket_order = [F.col(c).asc_nulls_first() for c in BUCKET_COLS]
-    wb = Window.partitionBy(key).orderBy(*bucket_order).rowsBetween(-n, -1)
-    before = tails.select(
-        *part, F.flatten(F.collect_list("_tail").over(wb)).alias("_before")
-    ).select(*part, last_n("_before", n).alias("_before"))
-    before = before.select(*part, F.coalesce("_before", F.array().cast(before.schema["_before"].dataType)).alias("_before"))
-
-    heads = null_safe_join(ranked.filter(F.col("_rn") <= n), before, part, "left")
-    heads = heads.withColumn(
-        "_hist",
-        last_n(F.concat(F.coalesce("_before", F.array().cast(ranked.schema["_hist_in"].dataType)), "_hist_in"), n),
-    ).drop("_before")
-    rest = ranked.filter(F.col("_rn") > n).withColumn("_hist", F.col("_hist_in"))
-    return heads.unionByName(rest).drop("_hist_in", "_rn", "_rn_desc")
+    # Every non-empty bucket holds at least one row, so n earlier buckets suffice.
+    wb = Window.partitionBy(*SERIES_KEYS).orderBy("_bt", "_bi").rowsBetween(-n, -1)
+    before = tails.select(*BUCKET_KEYS, F.flatten(F.collect_list("_tail").over(wb)).alias("_before"))
+    return before.select(*BUCKET_KEYS, last_n("_before", n).alias("_before"))
+
+
+def join_lookback(ranked: DataFrame, before: DataFrame) -> DataFrame:
+    """Attach ``_before`` (empty when the bucket is a series' first) to every row."""
+    array_type = before.schema["_before"].dataType
+    joined = ranked.join(before, BUCKET_KEYS, "left")
+    return joined.withColumn("_before", F.coalesce(F.col("_before"), F.array().cast(array_type)))
+
+
+def previous_row(df: DataFrame, order: list[Column], order_desc: list[Column], values: list[str]) -> DataFrame:
+    """Add ``_prev_<v>`` per value (its value in the previous row of the whole series) and
+    ``_has_prev`` (whether there is a previous row). ``df`` carries the bucket keys."""
+    before = lookback(df, order_desc, values, 1)
+    w = bucket_window(order)
+    ranked = df.withColumn("_rn", F.row_number().over(w))
+    for v in values:
+        ranked = ranked.withColumn(f"_lag_{v}", F.lag(v).over(w))
+    joined = join_lookback(ranked, before)
+    first = F.col("_rn") == 1
+    prev = F.element_at(F.col("_before"), -1)
+    out = joined.withColumn("_has_prev", ~first | (F.size("_before") > 0))
+    for v in values:
+        out = out.withColumn(f"_prev_{v}", F.when(first, F.when(F.size("_before") > 0, prev[v])).otherwise(F.col(f"_lag_{v}")))
+    return out.drop("_before", "_rn", *[f"_lag_{v}" for v in values])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_engine.operators.quality import refine
 from telemetry_engine.schemas import PAYLOAD_COLUMNS
-from telemetry_engine.session import apply_recommended_conf
+from telemetry_engine.session import apply_recommended_conf, scratch_path
 from telemetry_engine.sources.tables import read_table
 
 
@@ -34,3 +34,15 @@ def athletes(spark: SparkSession, root: str) -> DataFrame:
 def silver(spark: SparkSession, root: str, outliers: str = "cap") -> DataFrame:
     """Silver computed lazily from the landed readings and the athlete list."""
     return refine(bronze(spark, root), athletes(spark, root), outliers=outliers)
+
+
+def stored_silver(spark: SparkSession, root: str, outliers: str = "cap") -> DataFrame:
+    """Silver written once as Parquet below the checkpoint folder and scanned back.
+
+    Queries that read Silver several times (Gold reads it three times with
+    different columns) scan the stored table instead of recomputing the
+    deduplication for each read; the write also cuts the lineage.
+    """
+    path = scratch_path(spark, "silver")
+    silver(spark, root, outliers).write.parquet(path)
+    return spark.read.parquet(path)

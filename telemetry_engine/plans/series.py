@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from telemetry_engine.functions.time import strict_event_time
 from telemetry_engine.operators.quality import clean_readings
 from telemetry_engine.operators.scans import clamped_running_sum, exponential_smoothing, running_sum
-from telemetry_engine.operators.series import add_buckets, with_history
+from telemetry_engine.operators.series import BUCKET_KEYS, add_buckets, previous_row
 from telemetry_engine.plans import common
 from telemetry_engine.plans.refine import CLEAN_SQL, STRICT_TIME_SQL
 
@@ -81,7 +81,7 @@ FROM ({_SERIES_SQL})
 def series_rows(spark: SparkSession, root: str, bucket_unit: str = "hour") -> DataFrame:
     clean = clean_readings(common.bronze(spark, root)).filter(F.col("athlete_id").isNotNull())
     rows = clean.withColumn("event_time", strict_event_time("timestamp"))
-    return add_buckets(rows, "event_time", "event_uuid", bucket_unit)
+    return add_buckets(rows, "athlete_id", "event_time", "event_uuid", bucket_unit)
 
 
 def _order():
@@ -90,7 +90,7 @@ def _order():
 
 def exponential_smoothing_hr(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially smoothed heart rate per athlete, starting at the first reading."""
-    rows = series_rows(spark, root).select("athlete_id", "event_uuid", "event_time", "heart_rate", "_bk_time", "_bk_id")
+    rows = series_rows(spark, root).select("athlete_id", "event_uuid", "event_time", "heart_rate", *BUCKET_KEYS)
     out = exponential_smoothing(rows, "athlete_id", ORDER_COLS, "heart_rate", "smoothed_hr", alpha)
     return out.select("event_uuid", "athlete_id", "smoothed_hr")
 
@@ -99,7 +99,7 @@ def expected_hr_model(spark: SparkSession, root: str, alpha: float = 0.1, rest_h
                       hr_per_kph: float = 10.0) -> DataFrame:
     """Heart rate expected from speed (target = rest + k * speed, followed with lag alpha) and the residual."""
     rows = series_rows(spark, root).select(
-        "athlete_id", "event_uuid", "event_time", "heart_rate", "_bk_time", "_bk_id",
+        "athlete_id", "event_uuid", "event_time", "heart_rate", *BUCKET_KEYS,
         (F.lit(rest_hr) + F.lit(hr_per_kph) * F.col("speed")).alias("target"),
     )
     out = exponential_smoothing(rows, "athlete_id", ORDER_COLS, "target", "expected_hr", alpha)
@@ -108,11 +108,12 @@ def expected_hr_model(spark: SparkSession, root: str, alpha: float = 0.1, rest_h
 
 def clamped_speed_replay(spark: SparkSession, root: str, low: float = 0.0, high: float = 15.0) -> DataFrame:
     """Replay speed changes through a clamp: v = max(low, min(high, v + delta)) from 0."""
-    rows = series_rows(spark, root).select("athlete_id", "event_uuid", "event_time", "speed", "_bk_time", "_bk_id")
+    rows = series_rows(spark, root).select("athlete_id", "event_uuid", "event_time", "speed", *BUCKET_KEYS)
     order_desc = [F.col("event_time").desc_nulls_last(), F.col("event_uuid").desc()]
-    hist = with_history(rows, "athlete_id", _order(), order_desc, ["speed"], 1)
-    prev_speed = F.when(F.size("_hist") > 0, F.element_at("_hist", 1)["speed"]).otherwise(F.lit(0.0))
-    deltas = hist.withColumn("delta", F.col("speed") - prev_speed).drop("_hist")
+    hist = previous_row(rows, _order(), order_desc, ["speed"])
+    # The first row of a series changes speed from 0.
+    prev_speed = F.when(F.col("_has_prev"), F.col("_prev_speed")).otherwise(F.lit(0.0))
+    deltas = hist.withColumn("delta", F.col("speed") - prev_speed).drop("_prev_speed", "_has_prev")
     out = clamped_running_sum(deltas, "athlete_id", ORDER_COLS, "delta", "replay_speed", low, high, 0.0)
     return out.select("event_uuid", "athlete_id", "replay_speed")
 
@@ -121,7 +122,7 @@ def integrate_track(spark: SparkSession, root: str, origin: tuple[float, float]
                     scale: float = 1e-5) -> DataFrame:
     """Track from an origin by integrating steps: north = speed (null as 0), east = 0."""
     rows = series_rows(spark, root).select(
-        "athlete_id", "event_uuid", "event_time", "_bk_time", "_bk_id",
+        "athlete_id", "event_uuid", "event_time", *BUCKET_KEYS,
         F.col("speed").alias("north"), F.lit(0.0).alias("east"),
     )
     out = running_sum(rows, "athlete_id", _order(), "north", "_north_sum")
