@@ -152,10 +152,19 @@ def refine(bronze: DataFrame, dim: DataFrame, outliers: str = "cap", limit: floa
            dim_columns: list[str] | None = None) -> DataFrame:
     """Silver from Bronze: validate, deduplicate, cap (or drop) outliers, enrich."""
     dim_columns = dim_columns if dim_columns is not None else DIMENSION_COLUMNS
-    enriched = enrich(clean_readings(bronze, outliers, limit), dim.select("athlete_id", *dim_columns))
+    enriched = enrich(clean_readings(bronze, outliers, limit), dimension_attributes(dim, dim_columns))
     return silver_columns(enriched, dim_columns)
 
 
+def dimension_attributes(dim: DataFrame, dim_columns: list[str]) -> DataFrame:
+    """The join key and the wanted attributes; attributes the list lacks are null text."""
+    present = set(dim.columns)
+    return dim.select(
+        "athlete_id",
+        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in dim_columns],
+    )
+
+
 def quality_counts(bronze: DataFrame, limit: float = HR_LIMIT) -> DataFrame:
     """One row: raw rows, dead letters and quarantined rows, in a single pass."""
     return bronze.agg(
