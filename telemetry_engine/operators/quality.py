@@ -100,17 +100,21 @@ def deduplicate(df: DataFrame, keys: tuple[str, ...] = ("event_uuid",), order_by
     return picked.select(*[F.col(c) for c in keys], *[F.col(f"_keep.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``dim`` provably holds at most ``max_rows`` rows.
+
+    The probe reads at most ``max_rows + 1`` rows, so it stays cheap for any
+    input size.
+    """
+    return not dim.isStreaming and dim.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The probe reads at most ``max_rows + 1`` rows, so it stays cheap for any
-    input size. Beyond the bound the join is left to a shuffle join.
+    Beyond the bound the join is left to a shuffle join.
     """
-    if dim.isStreaming:
-        return dim
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def enrich(df: DataFrame, dim: DataFrame, on: str = "athlete_id", attributes: list[str] | None = None,
@@ -118,13 +122,16 @@ def enrich(df: DataFrame, dim: DataFrame, on: str = "athlete_id", attributes: li
     """Left equi-join on ``on`` by exact text.
 
     Unknown or null keys keep the reading with null attributes; a key listed k
-    times yields k rows. Rows with a null key bypass the join, so they never
-    pile up in one shuffle partition.
+    times yields k rows. A reference list of bounded size is broadcast. A larger
+    one takes a shuffle join, where rows with a null key bypass the join so that
+    they never pile up in one shuffle partition, and adaptive execution splits
+    a hot key.
     """
     attributes = attributes or [c for c in dim.columns if c != on]
     dim = dim.select(on, *attributes)
-    right = bounded_broadcast(dim, broadcast_max_rows)
-    keyed = df.filter(F.col(on).isNotNull()).join(right, on, "left")
+    if fits_broadcast(dim, broadcast_max_rows):
+        return df.join(F.broadcast(dim), on, "left")
+    keyed = df.filter(F.col(on).isNotNull()).join(dim, on, "left")
     unkeyed = df.filter(F.col(on).isNull()).select(
         *[F.col(c) for c in df.columns], *[F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in attributes]
     )
