@@ -11,8 +11,10 @@ state from a family closed under composition, so:
    to find the state entering each bucket;
 3. every (athlete, bucket) group replays its rows from that entering state.
 
-Steps 1 and 3 run in pandas over groups no larger than one bucket; step 2 runs
-over one row per bucket. Results equal a sequential pass over the series.
+Rows are hash-partitioned by bucket and sorted once; steps 1 and 3 stream
+through those partitions in Arrow batches (``mapInPandas``), holding at most
+one bucket's values at a time, and step 2 runs over one row per bucket.
+Results equal a sequential pass over the series.
 """
 
 from __future__ import annotations
@@ -32,171 +34,166 @@ from telemetry_engine.operators.series import BUCKET_KEYS, SERIES_KEYS
 # them means executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# ---------------------------------------------------------------------------
-# Exponential smoothing: s <- s + alpha * (x - s), starting at the first value;
-# a null x leaves s unchanged. Summary of a run of steps: (m, a, b, first)
-# where m counts values, s_out = a * s_in + b when s_in is known, and
-# ``first`` is s_out when the run starts with no state.
-
-
-def _ewm_summary(x: np.ndarray, alpha: float) -> tuple[int, float, float, float]:
-    m, a, b, first = 0, 1.0, 0.0, math.nan
-    for v in x:
-        if pd.isna(v):
-            continue
-        if m == 0:
-            first = float(v)
-        else:
-            first = first + alpha * (float(v) - first)
-        a = a * (1.0 - alpha)
-        b = b * (1.0 - alpha) + alpha * float(v)
-        m += 1
-    return m, a, b, first
-
-
-def _ewm_replay(x: np.ndarray, alpha: float, s_in: float | None) -> np.ndarray:
-    out = np.empty(len(x), dtype="float64")
-    s = s_in
-    for i, v in enumerate(x):
-        if not pd.isna(v):
-            s = float(v) if s is None else s + alpha * (float(v) - s)
-        out[i] = math.nan if s is None else s
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Clamped running sum: v <- min(hi, max(lo, v + d)); a null d leaves v.
-# Summary of a run of steps: v_out = min(H, max(L, v_in + c)).
-
-
-def _clamp_summary(d: np.ndarray, lo: float, hi: float) -> tuple[float, float, float]:
-    c, low, high = 0.0, -math.inf, math.inf
-    for v in d:
-        if pd.isna(v):
-            continue
-        v = float(v)
-        c, low, high = c + v, min(hi, max(lo, low + v)), min(hi, max(lo, high + v))
-    return c, low, high
-
-
-def _clamp_replay(d: np.ndarray, lo: float, hi: float, v_in: float) -> np.ndarray:
-    out = np.empty(len(d), dtype="float64")
-    v = v_in
-    for i, x in enumerate(d):
-        if not pd.isna(x):
-            v = min(hi, max(lo, v + float(x)))
-        out[i] = v
-    return out
-
-
-def _scan(
-    df: DataFrame,
-    key: str,
-    order_cols: list[str],
-    value: str,
-    out: str,
-    summarize,
-    summary_schema: str,
-    fold,
-    state_schema: str,
-    replay,
-) -> DataFrame:
-    """Run a composable recurrence over each key's series, bucket by bucket."""
-    part = list(BUCKET_KEYS)
-    slim = df.select(*part, *order_cols, value)
+# Each recurrence is three small pieces of arithmetic: how one step changes a
+# bucket summary, how summaries fold across buckets, and how one step changes
+# the carried state. The drivers below stream sorted Arrow batches through
+# them row by row, so Python holds one bucket's running values at a time.
 
-    def summarize_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, na_position="first", kind="mergesort")
-        row = {c: pdf[c].iloc[0] for c in part}
-        row.update(summarize(pdf[value].to_numpy()))
-        return pd.DataFrame([row])
 
-    bk_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in part)
-    summaries = slim.groupBy(*part).applyInPandas(summarize_group, f"{bk_types}, {summary_schema}")
+class ExponentialSmoothing:
+    """s <- s + alpha * (x - s), starting at the first value; a null x leaves s.
 
-    def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_bt", "_bi"], kind="mergesort").reset_index(drop=True)
-        states = fold(pdf)
-        res = pdf[part].copy()
-        for name, values in states.items():
-            res[name] = values
-        return res
+    Summary of a run of steps: (m, a, b, first): m values were seen; from a
+    known state s the run ends at a * s + b; from no state it ends at ``first``.
+    """
 
-    entering = summaries.groupBy(*SERIES_KEYS).applyInPandas(fold_key, f"{bk_types}, {state_schema}")
+    summary_schema = "m long, a double, b double, first double"
 
-    state_cols = [s.split()[0] for s in state_schema.split(",")]
-    joined = df.join(entering, part, "left")
+    def __init__(self, alpha: float):
+        self.alpha = alpha
 
-    out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields)
+    def empty(self):
+        return [0, 1.0, 0.0, math.nan]
 
-    def replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, na_position="first", kind="mergesort").reset_index(drop=True)
-        state = {c: pdf[c].iloc[0] for c in state_cols}
-        pdf[out] = replay(pdf[value].to_numpy(), state)
-        return pdf
+    def add(self, acc, x):
+        if x != x:  # NaN stands for a missing value here
+            return acc
+        m, a, b, first = acc
+        k = 1.0 - self.alpha
+        first = x if m == 0 else first + self.alpha * (x - first)
+        return [m + 1, a * k, b * k + self.alpha * x, first]
 
-    result = joined.groupBy(*part).applyInPandas(replay_group, f"{out_fields}, {out} double")
-    return result.drop(*state_cols)
+    def fold(self, summaries: pd.DataFrame) -> list:
+        s, entering = None, []
+        for m, a, b, first in summaries[["m", "a", "b", "first"]].itertuples(index=False):
+            entering.append(math.nan if s is None else s)
+            if m > 0:
+                s = first if s is None else a * s + b
+        return entering
 
+    def step(self, state, x):
+        if x == x:
+            state = x if state != state else state + self.alpha * (x - state)
+        return state
 
-def exponential_smoothing(df: DataFrame, key: str, order_cols: list[str], value: str, out: str,
-                          alpha: float = 0.1) -> DataFrame:
-    """Add ``out``: per key, s = s + alpha * (x - s) in order, starting at the first value.
 
-    A null value leaves s unchanged; rows before any value get null. ``df``
-    must carry bucket columns (see ``series.add_buckets``) consistent with the
-    order, and ``order_cols`` must be a total order within a bucket.
+class ClampedSum:
+    """v <- min(high, max(low, v + d)) from ``initial``; a null d leaves v.
+
+    Summary of a run of steps: v_out = min(H, max(L, v_in + c)).
     """
 
-    def summarize(x):
-        m, a, b, first = _ewm_summary(x, alpha)
-        return {"m": m, "a": a, "b": b, "first": first}
+    summary_schema = "c double, lo double, hi double"
 
-    def fold(pdf: pd.DataFrame) -> dict:
-        s = None
-        entering = []
-        for m, a, b, first in pdf[["m", "a", "b", "first"]].itertuples(index=False):
-            entering.append(math.nan if s is None else s)
-            if m > 0:
-                s = first if s is None else a * s + b
-        return {"_s_in": entering}
+    def __init__(self, low: float, high: float, initial: float):
+        self.low, self.high, self.initial = low, high, initial
+
+    def empty(self):
+        return [0.0, -math.inf, math.inf]
 
-    def replay(x, state):
-        s_in = state["_s_in"]
-        return _ewm_replay(x, alpha, None if pd.isna(s_in) else float(s_in))
+    def add(self, acc, d):
+        if d != d:
+            return acc
+        c, lo, hi = acc
+        return [c + d, min(self.high, max(self.low, lo + d)), min(self.high, max(self.low, hi + d))]
 
-    return _scan(df, key, order_cols, value, out, summarize, "m long, a double, b double, first double",
-                 fold, "_s_in double", replay)
+    def fold(self, summaries: pd.DataFrame) -> list:
+        v, entering = self.initial, []
+        for c, lo, hi in summaries[["c", "lo", "hi"]].itertuples(index=False):
+            entering.append(v)
+            v = min(hi, max(lo, v + c))
+        return entering
 
+    def step(self, state, d):
+        if d == d:
+            state = min(self.high, max(self.low, state + d))
+        return state
 
-def clamped_running_sum(df: DataFrame, key: str, order_cols: list[str], delta: str, out: str,
-                        low: float = 0.0, high: float = 15.0, initial: float = 0.0) -> DataFrame:
-    """Add ``out``: per key, v = max(low, min(high, v + delta)) in order, from ``initial``.
 
-    Clamped at every step, so not a clamped prefix sum; a null delta leaves v.
+def _key_rows(pdf: pd.DataFrame, keys: list[str]) -> list[tuple]:
+    return list(zip(*[pdf[k].tolist() for k in keys]))
+
+
+def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> DataFrame:
+    """Run a composable recurrence over each series, bucket by bucket.
+
+    Rows are hash-partitioned by bucket and sorted once; both passes stream
+    through those partitions in Arrow batches (a bucket may span batches), and
+    read the same shuffle output.
     """
+    part = list(BUCKET_KEYS)
+    ordered = df.repartition(*part).sortWithinPartitions(*part, *order_cols)
+    key_fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in part)
+    summary_cols = [x.split()[0] for x in rec.summary_schema.split(",")]
+
+    def summarize_partition(batches):
+        current, acc = None, None
+        for pdf in batches:
+            rows = []
+            values = pdf[value].astype("float64").fillna(np.nan).tolist()
+            for key, x in zip(_key_rows(pdf, part), values):
+                if key != current:
+                    if current is not None:
+                        rows.append((*current, *acc))
+                    current, acc = key, rec.empty()
+                acc = rec.add(acc, x)
+            if rows:
+                yield pd.DataFrame(rows, columns=part + summary_cols)
+        if current is not None:
+            yield pd.DataFrame([(*current, *acc)], columns=part + summary_cols)
+
+    summaries = ordered.mapInPandas(summarize_partition, f"{key_fields}, {rec.summary_schema}")
+
+    def fold_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_bt", "_bi"], kind="mergesort").reset_index(drop=True)
+        res = pdf[part].copy()
+        res["_entering"] = rec.fold(pdf)
+        return res
 
-    def summarize(d):
-        c, lo, hi = _clamp_summary(d, low, high)
-        return {"c": c, "lo": lo, "hi": hi}
+    entering = summaries.groupBy(*SERIES_KEYS).applyInPandas(fold_series, f"{key_fields}, _entering double")
+    # Re-assert the order after the join; it costs nothing when the join kept it.
+    joined = ordered.join(entering, part, "left").sortWithinPartitions(*part, *order_cols)
+    out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields)
 
-    def fold(pdf: pd.DataFrame) -> dict:
-        v = initial
-        entering = []
-        for c, lo, hi in pdf[["c", "lo", "hi"]].itertuples(index=False):
-            entering.append(v)
-            v = min(hi, max(lo, v + c))
-        return {"_v_in": entering}
+    def replay_partition(batches):
+        current, state = None, None
+        for pdf in batches:
+            values = pdf[value].astype("float64").fillna(np.nan).tolist()
+            starts = pdf["_entering"].astype("float64").fillna(np.nan).tolist()
+            result = []
+            for key, x, s_in in zip(_key_rows(pdf, part), values, starts):
+                if key != current:
+                    current, state = key, s_in
+                state = rec.step(state, x)
+                result.append(state)
+            pdf[out] = np.array(result, dtype="float64")
+            yield pdf
+
+    return joined.mapInPandas(replay_partition, f"{out_fields}, {out} double").drop("_entering")
 
-    def replay(d, state):
-        return _clamp_replay(d, low, high, float(state["_v_in"]))
 
-    return _scan(df, key, order_cols, delta, out, summarize, "c double, lo double, hi double",
-                 fold, "_v_in double", replay)
+def exponential_smoothing(df: DataFrame, order_cols: list[str], value: str, out: str, alpha: float = 0.1) -> DataFrame:
+    """Add ``out``: per series, s = s + alpha * (x - s) in order, starting at the first value.
+
+    A null value leaves s unchanged; rows before any value get null. ``df``
+    must carry bucket keys (see ``series.add_buckets``) consistent with the
+    order, and ``order_cols`` must be a total order within a bucket.
+    """
+    result = _scan(df, order_cols, value, out, ExponentialSmoothing(alpha))
+    return result.withColumn(out, F.when(~F.isnan(out), F.col(out)))
+
+
+def clamped_running_sum(df: DataFrame, order_cols: list[str], delta: str, out: str,
+                        low: float = 0.0, high: float = 15.0, initial: float = 0.0) -> DataFrame:
+    """Add ``out``: per series, v = max(low, min(high, v + delta)) in order, from ``initial``.
+
+    Clamped at every step, so not a clamped prefix sum; a null delta leaves v.
+    """
+    return _scan(df, order_cols, delta, out, ClampedSum(low, high, initial))
 
 
-def running_sum(df: DataFrame, key: str, order: list, value: str, out: str) -> DataFrame:
-    """Add ``out``: per key, the sum of ``value`` (null as 0) up to and including each row.
+def running_sum(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
+    """Add ``out``: per series, the sum of ``value`` (null as 0) up to and including each row.
 
     Bucket totals are summed over earlier buckets with a window over the
     bucket table, then added to a running sum inside each bucket.

@@ -78,7 +78,7 @@ FROM ({_SERIES_SQL})
 """
 
 
-def series_rows(spark: SparkSession, root: str, bucket_unit: str = "hour") -> DataFrame:
+def series_rows(spark: SparkSession, root: str, bucket_unit: str = "day") -> DataFrame:
     clean = clean_readings(common.bronze(spark, root)).filter(F.col("athlete_id").isNotNull())
     rows = clean.withColumn("event_time", strict_event_time("timestamp"))
     return add_buckets(rows, "athlete_id", "event_time", "event_uuid", bucket_unit)
@@ -91,7 +91,7 @@ def _order():
 def exponential_smoothing_hr(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially smoothed heart rate per athlete, starting at the first reading."""
     rows = series_rows(spark, root).select("athlete_id", "event_uuid", "event_time", "heart_rate", *BUCKET_KEYS)
-    out = exponential_smoothing(rows, "athlete_id", ORDER_COLS, "heart_rate", "smoothed_hr", alpha)
+    out = exponential_smoothing(rows, ORDER_COLS, "heart_rate", "smoothed_hr", alpha)
     return out.select("event_uuid", "athlete_id", "smoothed_hr")
 
 
@@ -102,7 +102,7 @@ def expected_hr_model(spark: SparkSession, root: str, alpha: float = 0.1, rest_h
         "athlete_id", "event_uuid", "event_time", "heart_rate", *BUCKET_KEYS,
         (F.lit(rest_hr) + F.lit(hr_per_kph) * F.col("speed")).alias("target"),
     )
-    out = exponential_smoothing(rows, "athlete_id", ORDER_COLS, "target", "expected_hr", alpha)
+    out = exponential_smoothing(rows, ORDER_COLS, "target", "expected_hr", alpha)
     return out.select("event_uuid", "athlete_id", "expected_hr", (F.col("heart_rate") - F.col("expected_hr")).alias("residual"))
 
 
@@ -114,7 +114,7 @@ def clamped_speed_replay(spark: SparkSession, root: str, low: float = 0.0, high:
     # The first row of a series changes speed from 0.
     prev_speed = F.when(F.col("_has_prev"), F.col("_prev_speed")).otherwise(F.lit(0.0))
     deltas = hist.withColumn("delta", F.col("speed") - prev_speed).drop("_prev_speed", "_has_prev")
-    out = clamped_running_sum(deltas, "athlete_id", ORDER_COLS, "delta", "replay_speed", low, high, 0.0)
+    out = clamped_running_sum(deltas, ORDER_COLS, "delta", "replay_speed", low, high, 0.0)
     return out.select("event_uuid", "athlete_id", "replay_speed")
 
 
@@ -125,8 +125,8 @@ def integrate_track(spark: SparkSession, root: str, origin: tuple[float, float]
         "athlete_id", "event_uuid", "event_time", *BUCKET_KEYS,
         F.col("speed").alias("north"), F.lit(0.0).alias("east"),
     )
-    out = running_sum(rows, "athlete_id", _order(), "north", "_north_sum")
-    out = running_sum(out, "athlete_id", _order(), "east", "_east_sum")
+    out = running_sum(rows, _order(), "north", "_north_sum")
+    out = running_sum(out, _order(), "east", "_east_sum")
     return out.select(
         "event_uuid", "athlete_id",
         (F.lit(origin[0]) + F.lit(scale) * F.col("_north_sum")).alias("lat"),

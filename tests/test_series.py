@@ -115,13 +115,13 @@ def _series_frame(spark, values, unit="minute"):
 
 def test_exponential_smoothing_small_case(spark):
     df = _series_frame(spark, [100.0, 100.0, 160.0])
-    rows = sorted(exponential_smoothing(df, "athlete_id", ["event_time", "event_uuid"], "x", "s").collect(), key=lambda r: r["event_uuid"])
+    rows = sorted(exponential_smoothing(df, ["event_time", "event_uuid"], "x", "s").collect(), key=lambda r: r["event_uuid"])
     assert [round(r["s"], 6) for r in rows] == [100.0, 100.0, 106.0]
 
 
 def test_clamped_running_sum_small_case(spark):
     df = _series_frame(spark, [-0.3, 0.4, 20.0, -0.5])
-    rows = sorted(clamped_running_sum(df, "athlete_id", ["event_time", "event_uuid"], "x", "v").collect(), key=lambda r: r["event_uuid"])
+    rows = sorted(clamped_running_sum(df, ["event_time", "event_uuid"], "x", "v").collect(), key=lambda r: r["event_uuid"])
     assert [round(r["v"], 9) for r in rows] == [0.0, 0.4, 15.0, 14.5]
 
 
@@ -131,9 +131,9 @@ def test_scans_match_sequential(spark, seed):
     values = [None if rnd.random() < 0.1 else rnd.uniform(-6, 6) for _ in range(300)]
     df = _series_frame(spark, values)
     order = ["event_time", "event_uuid"]
-    ewm = {r["event_uuid"]: r["s"] for r in exponential_smoothing(df, "athlete_id", order, "x", "s", 0.1).collect()}
-    clamp = {r["event_uuid"]: r["v"] for r in clamped_running_sum(df, "athlete_id", order, "x", "v").collect()}
-    total = {r["event_uuid"]: r["c"] for r in running_sum(df, "athlete_id", [F.col("event_time"), F.col("event_uuid")], "x", "c").collect()}
+    ewm = {r["event_uuid"]: r["s"] for r in exponential_smoothing(df, order, "x", "s", 0.1).collect()}
+    clamp = {r["event_uuid"]: r["v"] for r in clamped_running_sum(df, order, "x", "v").collect()}
+    total = {r["event_uuid"]: r["c"] for r in running_sum(df, [F.col("event_time"), F.col("event_uuid")], "x", "c").collect()}
     s, v, c = None, 0.0, 0.0
     for i, x in enumerate(values):
         uid = f"u{i:03d}"
