@@ -102,6 +102,20 @@ SELECT athlete_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start))
 FROM p WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 10
 """
 
+ATHLETE_SESSIONS_SQL = f"""
+WITH t AS (SELECT athlete_id, event_uuid, {_STRICT} AS t, heart_rate, speed FROM ({CLEAN_SQL})
+           WHERE athlete_id IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 1800 * 1e6
+                     THEN 1 ELSE 0 END AS starts
+      FROM t WHERE t IS NOT NULL WINDOW w AS (PARTITION BY athlete_id ORDER BY t, event_uuid)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY athlete_id ORDER BY t, event_uuid
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT athlete_id, session::BIGINT AS session, min(t) AS session_start, max(t) AS session_end,
+       (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 AS duration_seconds, count(*) AS readings,
+       avg(heart_rate) AS mean_heart_rate, max(speed) AS max_speed
+FROM s GROUP BY 1, 2
+"""
+
 HOURLY_VOLUME_SQL = f"""
 SELECT date_trunc('hour', {_STRICT}) AS hour, count(*) AS raw_rows,
        count(*) FILTER (WHERE heart_rate IS NULL OR event_uuid IS NULL) AS dead_letters,
@@ -245,6 +259,11 @@ def sensor_dropouts(spark: SparkSession, root: str, gap_seconds: float = 10.0) -
     return athlete_ops.sensor_dropouts(clean_readings(common.bronze(spark, root)), gap_seconds)
 
 
+def athlete_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Training sessions per athlete: start, end, duration, readings, mean heart rate, top speed."""
+    return athlete_ops.training_sessions(clean_readings(common.bronze(spark, root)), gap_minutes)
+
+
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_volume(common.readings(spark, root))
 

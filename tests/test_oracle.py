@@ -36,6 +36,7 @@ CASES = {
     "hr_speed_regression": (monitoring.hr_speed_regression, monitoring.HR_SPEED_REGRESSION_SQL),
     "hr_anomaly_model": (monitoring.hr_anomaly_model, monitoring.HR_ANOMALY_SQL),
     "sensor_dropouts": (monitoring.sensor_dropouts, monitoring.SENSOR_DROPOUTS_SQL),
+    "athlete_sessions": (monitoring.athlete_sessions, monitoring.ATHLETE_SESSIONS_SQL),
     "hourly_volume": (monitoring.hourly_volume, monitoring.HOURLY_VOLUME_SQL),
     "late_arrivals": (monitoring.late_arrivals, monitoring.LATE_ARRIVALS_SQL),
     "landing_batches": (monitoring.landing_batches, monitoring.LANDING_BATCHES_SQL),
