@@ -23,6 +23,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Extra settings for large inputs: file splits and shuffle partitions sized
+# for roughly 256 MB each (adaptive execution merges smaller ones), and the
+# RocksDB state store so that streaming de-duplication state (every event id
+# ever seen) lives on local disk with checkpointed changelogs instead of the
+# JVM heap.
+SCALE_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Shuffle partition count for an input size: about ``target_bytes`` each, at least 3 per core.
+
+    Adaptive execution coalesces partitions that turn out small, so erring
+    high is cheap; too few partitions spill.
+    """
+    return max(3 * cores, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "telemetry", **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
