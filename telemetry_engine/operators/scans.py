@@ -35,8 +35,8 @@ from telemetry_engine.operators.series import BUCKET_KEYS, SERIES_KEYS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Each recurrence is three small pieces of arithmetic: how one step changes a
-# bucket summary, how summaries fold across buckets, and how one step changes
-# the carried state. The drivers below stream sorted Arrow batches through
+# bucket summary, how a bucket summary advances the state carried from bucket
+# to bucket, and how one step changes the carried state inside a bucket. The drivers below stream sorted Arrow batches through
 # them row by row, so Python holds one bucket's running values at a time.
 
 
@@ -63,13 +63,17 @@ class ExponentialSmoothing:
         first = x if m == 0 else first + self.alpha * (x - first)
         return [m + 1, a * k, b * k + self.alpha * x, first]
 
-    def fold(self, summaries: pd.DataFrame) -> list:
-        s, entering = None, []
-        for m, a, b, first in summaries[["m", "a", "b", "first"]].itertuples(index=False):
-            entering.append(math.nan if s is None else s)
-            if m > 0:
-                s = first if s is None else a * s + b
-        return entering
+    def start(self):
+        return None
+
+    def entering(self, state):
+        return math.nan if state is None else state
+
+    def advance(self, state, summary):
+        m, a, b, first = summary
+        if m > 0:
+            state = first if state is None else a * state + b
+        return state
 
     def step(self, state, x):
         if x == x:
@@ -97,12 +101,15 @@ class ClampedSum:
         c, lo, hi = acc
         return [c + d, min(self.high, max(self.low, lo + d)), min(self.high, max(self.low, hi + d))]
 
-    def fold(self, summaries: pd.DataFrame) -> list:
-        v, entering = self.initial, []
-        for c, lo, hi in summaries[["c", "lo", "hi"]].itertuples(index=False):
-            entering.append(v)
-            v = min(hi, max(lo, v + c))
-        return entering
+    def start(self):
+        return self.initial
+
+    def entering(self, state):
+        return state
+
+    def advance(self, state, summary):
+        c, lo, hi = summary
+        return min(hi, max(lo, state + c))
 
     def step(self, state, d):
         if d == d:
@@ -144,13 +151,28 @@ def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> Da
 
     summaries = ordered.mapInPandas(summarize_partition, f"{key_fields}, {rec.summary_schema}")
 
-    def fold_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_bt", "_bi"], kind="mergesort").reset_index(drop=True)
-        res = pdf[part].copy()
-        res["_entering"] = rec.fold(pdf)
-        return res
-
-    entering = summaries.groupBy(*SERIES_KEYS).applyInPandas(fold_series, f"{key_fields}, _entering double")
+    def fold_partition(batches):
+        # Bucket summaries arrive sorted by series, then bucket; the fold
+        # restarts at every new series.
+        current, state = None, None
+        for pdf in batches:
+            entering = []
+            series = _key_rows(pdf, SERIES_KEYS)
+            rows = pdf[summary_cols].itertuples(index=False, name=None)
+            for key, summary in zip(series, rows):
+                if key != current:
+                    current, state = key, rec.start()
+                entering.append(rec.entering(state))
+                state = rec.advance(state, summary)
+            res = pdf[part].copy()
+            res["_entering"] = np.array(entering, dtype="float64")
+            yield res
+
+    entering = (
+        summaries.repartition(*SERIES_KEYS)
+        .sortWithinPartitions(*SERIES_KEYS, "_bt", "_bi")
+        .mapInPandas(fold_partition, f"{key_fields}, _entering double")
+    )
     # Re-assert the order after the join; it costs nothing when the join kept it.
     joined = ordered.join(entering, part, "left").sortWithinPartitions(*part, *order_cols)
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields)
