@@ -26,6 +26,22 @@ def ops_snapshot(silver: DataFrame, as_of: str | None = None) -> DataFrame:
     )
 
 
+def total_rows(silver: DataFrame) -> DataFrame:
+    """One row: ``total``, the Silver row count."""
+    return silver.agg(F.count(F.lit(1)).alias("total"))
+
+
+def freshness_lag(silver: DataFrame, as_of: str | None = None) -> DataFrame:
+    """One row: ``lag``, whole seconds from the newest event time to ``as_of`` (null when none)."""
+    newest = silver.agg(F.max(lenient_event_time("timestamp")).alias("_newest"))
+    return newest.select(age_seconds("_newest", as_of_literal(as_of)).alias("lag"))
+
+
+def active_sensors(silver: DataFrame, key: str = "athlete_id") -> DataFrame:
+    """One row: ``unique_athletes``, the exact count of distinct non-null keys."""
+    return silver.agg(F.count_distinct(key).alias("unique_athletes"))
+
+
 def newest_first(n: int) -> list[Column]:
     return [F.col("timestamp").desc_nulls_last(), F.col("event_uuid").asc_nulls_last()]
 

@@ -49,8 +49,8 @@ class ExponentialSmoothing:
 
     summary_schema = "m long, a double, b double, first double"
 
-    def __init__(self, alpha: float):
-        self.alpha = alpha
+    def __init__(self, alpha: float, initial: float | None = None):
+        self.alpha, self.initial = alpha, initial
 
     def empty(self):
         return [0, 1.0, 0.0, math.nan]
@@ -64,7 +64,7 @@ class ExponentialSmoothing:
         return [m + 1, a * k, b * k + self.alpha * x, first]
 
     def start(self):
-        return None
+        return self.initial
 
     def entering(self, state):
         return math.nan if state is None else state
@@ -194,14 +194,15 @@ def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> Da
     return joined.mapInPandas(replay_partition, f"{out_fields}, {out} double").drop("_entering")
 
 
-def exponential_smoothing(df: DataFrame, order_cols: list[str], value: str, out: str, alpha: float = 0.1) -> DataFrame:
-    """Add ``out``: per series, s = s + alpha * (x - s) in order, starting at the first value.
+def exponential_smoothing(df: DataFrame, order_cols: list[str], value: str, out: str, alpha: float = 0.1,
+                          initial: float | None = None) -> DataFrame:
+    """Add ``out``: per series, s = s + alpha * (x - s) in order, from ``initial`` or else the first value.
 
     A null value leaves s unchanged; rows before any value get null. ``df``
     must carry bucket keys (see ``series.add_buckets``) consistent with the
     order, and ``order_cols`` must be a total order within a bucket.
     """
-    result = _scan(df, order_cols, value, out, ExponentialSmoothing(alpha))
+    result = _scan(df, order_cols, value, out, ExponentialSmoothing(alpha, initial))
     return result.withColumn(out, F.when(~F.isnan(out), F.col(out)))
 
 

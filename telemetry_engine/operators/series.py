@@ -112,3 +112,26 @@ def previous_row(df: DataFrame, order: list[Column], order_desc: list[Column], v
     for v in values:
         out = out.withColumn(f"_prev_{v}", F.when(first, F.when(F.size("_before") > 0, prev[v])).otherwise(F.col(f"_lag_{v}")))
     return out.drop("_before", "_rn", *[f"_lag_{v}" for v in values])
+
+
+def moving_average(df: DataFrame, value: str, rows: int, order: list[Column], order_desc: list[Column],
+                   out: str) -> DataFrame:
+    """Add ``out``: mean of ``value`` over each row and up to ``rows - 1`` rows before it in its series.
+
+    Null values are skipped, as a SQL window average does. ``df`` carries the
+    bucket keys from :func:`add_buckets`.
+    """
+    n = rows - 1
+    before = lookback(df, order_desc, [value], n)
+    w = bucket_window(order)
+    frame = w.rowsBetween(-n, 0)
+    ranked = (
+        df.withColumn("_rn", F.row_number().over(w))
+        .withColumn("_ma_sum", F.sum(value).over(frame))
+        .withColumn("_ma_cnt", F.count(value).over(frame))
+    )
+    joined = join_lookback(ranked, before)
+    extra = last_n(F.transform("_before", lambda x: x[value]), F.lit(rows) - F.col("_rn"))
+    total = F.coalesce(F.col("_ma_sum"), F.lit(0.0)) + F.aggregate(extra, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    count = F.col("_ma_cnt") + F.size(F.filter(extra, lambda x: x.isNotNull()))
+    return joined.withColumn(out, F.when(count > 0, total / count)).drop("_before", "_rn", "_ma_sum", "_ma_cnt")

@@ -13,6 +13,7 @@ from telemetry_engine.operators import gold as gold_ops
 from telemetry_engine.plans import common
 from telemetry_engine.plans.refine import run_refine
 from telemetry_engine.session import scratch_path
+from telemetry_engine.sources.tables import read_silver
 
 DATE_COLUMN = "event_date"
 
@@ -92,8 +93,15 @@ def register_silver_and_gold(spark: SparkSession, silver_path: str, table: str =
     Registering again replaces both and picks up the current Silver files.
     """
     spark.catalog.dropTempView(table)
-    spark.read.parquet(silver_path).createOrReplaceTempView(table)
-    gold_ops.fatigue_leaderboard(spark.table(table)).createOrReplaceTempView(view)
+    read_silver(spark, silver_path, table)
+    register_gold_view(spark, view, table)
+
+
+def register_gold_view(spark: SparkSession, name: str = "gold_fatigue_analysis",
+                       silver_table: str = "silver_telemetry") -> DataFrame:
+    """Create or replace the Gold view ``name`` over the registered Silver table; returns the view."""
+    gold_ops.fatigue_leaderboard(spark.table(silver_table)).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def gold_view_registration(spark: SparkSession, root: str, table: str = "silver_telemetry",

@@ -2,18 +2,21 @@
 
 from telemetry_engine.sources.bronze import read_bronze, read_bronze_lines, read_dimension
 from telemetry_engine.sources.sinks import (
+    write_bronze,
     write_dead_letters,
     write_json_lines,
     write_quarantine,
     write_silver,
 )
-from telemetry_engine.sources.tables import read_table
+from telemetry_engine.sources.tables import read_silver, read_table
 
 __all__ = [
     "read_bronze",
     "read_bronze_lines",
     "read_dimension",
+    "read_silver",
     "read_table",
+    "write_bronze",
     "write_dead_letters",
     "write_json_lines",
     "write_quarantine",

@@ -20,3 +20,11 @@ def readings_payload(spark: SparkSession, root: str) -> DataFrame:
     from telemetry_engine.schemas import PAYLOAD_COLUMNS
 
     return read_table(spark, root, "readings").select(*PAYLOAD_COLUMNS)
+
+
+def read_silver(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Scan a Silver Parquet table; with ``name`` it is also registered for SQL."""
+    df = spark.read.parquet(path)
+    if name:
+        df.createOrReplaceTempView(name)
+    return df

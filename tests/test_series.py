@@ -144,3 +144,25 @@ def test_scans_match_sequential(spark, seed):
         assert (ewm[uid] is None and s is None) or abs(ewm[uid] - s) < 1e-9
         assert abs(clamp[uid] - v) < 1e-9
         assert abs(total[uid] - c) < 1e-9
+
+
+def test_exponential_smoothing_with_initial_state(spark):
+    df = _series_frame(spark, [100.0, 100.0, 160.0])
+    rows = sorted(exponential_smoothing(df, ["event_time", "event_uuid"], "x", "s", 0.1, initial=80.0).collect(),
+                  key=lambda r: r["event_uuid"])
+    assert [round(r["s"], 6) for r in rows] == [82.0, 83.8, 91.42]
+
+
+def test_moving_average_matches_rolling_mean(spark):
+    from telemetry_engine.operators.series import moving_average
+
+    rnd = random.Random(9)
+    values = [None if rnd.random() < 0.1 else float(rnd.randint(50, 200)) for _ in range(200)]
+    df = _series_frame(spark, values)
+    order = [F.col("event_time").asc(), F.col("event_uuid").asc()]
+    desc = [F.col("event_time").desc(), F.col("event_uuid").desc()]
+    got = {r["event_uuid"]: r["m"] for r in moving_average(df, "x", 10, order, desc, "m").collect()}
+    expected = pd.Series(values, dtype="float64").rolling(10, min_periods=1).mean()
+    for i, e in enumerate(expected):
+        g = got[f"u{i:03d}"]
+        assert (g is None and pd.isna(e)) or abs(g - e) < 1e-9
