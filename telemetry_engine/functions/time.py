@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telemetry_engine.functions.columns import as_column
+
 # The accepted event-time text: date, 'T', time, and an optional fraction of
 # one to six digits, with nothing before or after.
 STRICT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
@@ -22,18 +24,15 @@ _DATETIME_NO_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 _DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def is_strict_event_time(c: Column | str) -> Column:
     """True when the text is in the strict accepted form (null for null)."""
-    return _col(c).rlike(STRICT_PATTERN)
+    return as_column(c).rlike(STRICT_PATTERN)
 
 
 def strict_event_time(c: Column | str) -> Column:
     """Parse strict ISO event time as UTC; any other text (or a bad date) gives null."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(STRICT_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
@@ -42,7 +41,7 @@ def lenient_event_time(c: Column | str) -> Column:
 
     A bare date reads as midnight UTC; any other text gives null.
     """
-    c = _col(c)
+    c = as_column(c)
     return (
         F.when(c.rlike(_DATETIME_NO_ZONE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
         .when(c.rlike(_DATETIME_ZONED), c.try_cast("timestamp"))
@@ -52,27 +51,27 @@ def lenient_event_time(c: Column | str) -> Column:
 
 def elapsed_seconds(end: Column | str, start: Column | str) -> Column:
     """Whole elapsed milliseconds from ``start`` to ``end``, truncated, divided by 1000."""
-    return F.timestamp_diff("MILLISECOND", _col(start), _col(end)) / F.lit(1000.0)
+    return F.timestamp_diff("MILLISECOND", as_column(start), as_column(end)) / F.lit(1000.0)
 
 
 def fractional_seconds(end: Column | str, start: Column | str) -> Column:
     """Exact difference ``end - start`` in seconds, with microsecond fraction."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return F.timestamp_diff("MICROSECOND", as_column(start), as_column(end)) / F.lit(1_000_000.0)
 
 
 def age_seconds(c: Column | str, as_of: Column) -> Column:
     """Whole seconds from ``c`` to ``as_of``, truncated toward zero; negative for future times."""
-    return F.timestamp_diff("SECOND", _col(c), as_of)
+    return F.timestamp_diff("SECOND", as_column(c), as_of)
 
 
 def time_bucket(c: Column | str, unit: str = "second") -> Column:
     """Truncate a timestamp to ``unit`` (second, minute, hour, day, ...)."""
-    return F.date_trunc(unit, _col(c))
+    return F.date_trunc(unit, as_column(c))
 
 
 def batch_label(c: Column | str) -> Column:
     """Landing-time label of a Bronze batch, ``yyyyMMdd-HHmmss`` in UTC."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c)), "yyyyMMdd-HHmmss")
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_column(c)), "yyyyMMdd-HHmmss")
 
 
 def as_of_literal(as_of: str | None) -> Column:
