@@ -24,7 +24,6 @@ _DATETIME_NO_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 _DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
-
 def is_strict_event_time(c: Column | str) -> Column:
     """True when the text is in the strict accepted form (null for null)."""
     return as_column(c).rlike(STRICT_PATTERN)
