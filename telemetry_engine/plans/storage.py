@@ -28,7 +28,6 @@ def add_event_date(silver: DataFrame) -> DataFrame:
 
 def write_partitioned_silver(spark: SparkSession, bronze: DataFrame, dim: DataFrame, base: str) -> str:
     """Refine into Silver partitioned by event date; a rerun replaces every partition."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     result = run_refine(
         spark, bronze, dim, f"{base}/silver", f"{base}/dlq_telemetry", f"{base}/dlq",
         silver_partition_by=[DATE_COLUMN], silver_transform=add_event_date,
