@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_engine.operators.series import BUCKET_KEYS, SERIES_KEYS
+from telemetry_engine.operators.series import BUCKET_KEYS, BUCKET_ORDER, SERIES_KEYS
 
 # The pandas functions below run on executors; shipping this module's code with
 # them means executors need only pandas and numpy, not this package.
@@ -170,7 +170,7 @@ def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> Da
 
     entering = (
         summaries.repartition(*SERIES_KEYS)
-        .sortWithinPartitions(*SERIES_KEYS, "_bt", "_bi")
+        .sortWithinPartitions(*SERIES_KEYS, *BUCKET_ORDER)
         .mapInPandas(fold_partition, f"{key_fields}, _entering double")
     )
     # Re-assert the order after the join; it costs nothing when the join kept it.
@@ -230,7 +230,7 @@ def running_sum(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
         *part,
         F.coalesce(
             F.sum("_bucket_total").over(
-                Window.partitionBy(*SERIES_KEYS).orderBy("_bt", "_bi")
+                Window.partitionBy(*SERIES_KEYS).orderBy(*BUCKET_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0.0),

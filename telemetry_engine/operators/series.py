@@ -26,20 +26,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
 SERIES_KEYS = ["_k", "_kn"]
-BUCKET_KEYS = ["_k", "_kn", "_bt", "_bi"]
+# Buckets of a series sort by these columns in series order.
+BUCKET_ORDER = ["_bt", "_bs", "_bi"]
+BUCKET_KEYS = SERIES_KEYS + BUCKET_ORDER
 # Bucket start (microseconds since the epoch) of rows without a time: before
 # every real time.
 _NO_TIME = -(2**63)
 
-
-def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str = "hour", id_prefix: int = 2) -> DataFrame:
-    """Add non-null series and bucket keys for a series ordered by (time nulls first, id, ...)."""
+# A time bucket holding more rows than this is split further (see add_buckets).
+MAX_BUCKET_ROWS = 1_000_000
+# Time quantiles computed per oversized bucket to place its split points.
+SPLIT_QUANTILES = 64
+# Event-id prefix length used to split rows that share one instant (or have no
+# time): 4 characters of a random id give up to 65,536 ordered parts.
+_ID_SPLIT = 4
+
+
+def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str = "hour", id_prefix: int = 2,
+                max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+    """Add non-null series and bucket keys for a series ordered by (time nulls first, id, ...).
+
+    Buckets are ``unit``-long time ranges; rows without a time are split by an
+    ``id_prefix``-character prefix of their id (the next sort column). With
+    ``max_bucket_rows``, a time bucket holding more rows is cut at approximate
+    time quantiles, and an instant (or the no-time group) holding more rows is
+    cut by a longer id prefix, so no bucket grows with one hot series. Every
+    split follows the series order, so windows over the buckets stay exact.
+    The extra work is one narrow count per bucket; split points are computed
+    only over oversized buckets, whose number is at most rows / max_bucket_rows,
+    which bounds the broadcast split table.
+    """
     t = F.col(time_col)
-    return (
+    base = (
         df.withColumn("_k", F.coalesce(F.col(key).cast("string"), F.lit("")))
         .withColumn("_kn", F.col(key).isNull())
         .withColumn("_bt", F.coalesce(F.unix_micros(F.date_trunc(unit, t)), F.lit(_NO_TIME).cast("long")))
-        .withColumn("_bi", F.coalesce(F.when(t.isNull(), F.substring(F.col(id_col), 1, id_prefix)), F.lit("")))
+    )
+    plain_id = F.coalesce(F.when(t.isNull(), F.substring(F.col(id_col), 1, id_prefix)), F.lit(""))
+    if max_bucket_rows is None:
+        return base.withColumn("_bs", F.col("_bt")).withColumn("_bi", plain_id)
+
+    coarse = SERIES_KEYS + ["_bt"]
+    micros = F.unix_micros(t)
+    counts = base.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > max_bucket_rows).select(*coarse)
+    hot_rows = base.join(F.broadcast(hot), coarse, "left_semi").filter(t.isNotNull()).select(*coarse, micros.alias("_t"))
+    grid = [i / SPLIT_QUANTILES for i in range(1, SPLIT_QUANTILES)]
+    cuts = hot_rows.groupBy(*coarse).agg(F.percentile_approx("_t", grid, 10_000).alias("_q"))
+    crowded = (
+        hot_rows.groupBy(*coarse, "_t").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > max_bucket_rows)
+        .groupBy(*coarse).agg(F.collect_list("_t").alias("_hot"))
+    )
+    splits = hot.join(cuts, coarse, "left").join(crowded, coarse, "left").select(
+        *coarse,
+        F.array_sort(F.array_distinct(F.concat(
+            F.coalesce("_q", F.array().cast("array<bigint>")),
+            F.coalesce("_hot", F.array().cast("array<bigint>")),
+            F.transform(F.coalesce("_hot", F.array().cast("array<bigint>")), lambda x: x + F.lit(1)),
+        ))).alias("_cuts"),
+        F.coalesce("_hot", F.array().cast("array<bigint>")).alias("_hot"),
+    )
+    # At most rows / max_bucket_rows oversized buckets exist, so this table is small.
+    marked = base.join(F.broadcast(splits), coarse, "left")
+    start = F.array_max(F.filter(F.col("_cuts"), lambda c: c <= micros))
+    no_time_hot = t.isNull() & F.col("_cuts").isNotNull()
+    crowded_instant = F.coalesce(F.array_contains(F.col("_hot"), micros), F.lit(False))
+    return (
+        marked.withColumn("_bs", F.coalesce(F.when(t.isNotNull(), start), F.col("_bt")))
+        .withColumn(
+            "_bi",
+            F.when(no_time_hot | crowded_instant, F.coalesce(F.substring(F.col(id_col), 1, _ID_SPLIT), F.lit("")))
+            .otherwise(plain_id),
+        )
+        .drop("_cuts", "_hot")
     )
 
 
@@ -85,7 +145,7 @@ def lookback(df: DataFrame, order_desc: list[Column], values: list[str], n: int)
         .select(*BUCKET_KEYS, F.transform("_tail", lambda x: x["v"]).alias("_tail"))
     )
     # Every non-empty bucket holds at least one row, so n earlier buckets suffice.
-    wb = Window.partitionBy(*SERIES_KEYS).orderBy("_bt", "_bi").rowsBetween(-n, -1)
+    wb = Window.partitionBy(*SERIES_KEYS).orderBy(*BUCKET_ORDER).rowsBetween(-n, -1)
     before = tails.select(*BUCKET_KEYS, F.flatten(F.collect_list("_tail").over(wb)).alias("_before"))
     return before.select(*BUCKET_KEYS, last_n("_before", n).alias("_before"))
 

@@ -20,6 +20,14 @@ from telemetry_engine.operators.series import add_buckets, previous_row
 SCHEMA = "athlete_id string, event_uuid string, timestamp string, heart_rate double, speed double, location string, name string, country string, team string"
 
 
+def _canon(df):
+    """Rows as sortable tuples, NaN made comparable."""
+    def fix(v):
+        return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+    return sorted((tuple(fix(v) for v in r) for r in df.collect()), key=str)
+
+
 def _make_rows(seed: int, n: int = 400):
     rnd = random.Random(seed)
     rows = []
@@ -84,8 +92,8 @@ def test_fatigue_metrics_match_sequential_walk(spark, seed):
 def test_gold_independent_of_bucket_size(spark):
     silver = spark.createDataFrame(_make_rows(7), SCHEMA)
     cols = ["timestamp", "speed_kph", "hr_bpm", "acceleration_kph_per_s", "training_zone", "movement_status", "current_rank"]
-    by_minute = sorted(map(tuple, gold_ops.fatigue_leaderboard(silver, bucket_unit="minute").select(cols).collect()), key=str)
-    by_day = sorted(map(tuple, gold_ops.fatigue_leaderboard(silver, bucket_unit="day").select(cols).collect()), key=str)
+    by_minute = _canon(gold_ops.fatigue_leaderboard(silver, bucket_unit="minute").select(cols))
+    by_day = _canon(gold_ops.fatigue_leaderboard(silver, bucket_unit="day").select(cols))
     assert by_minute == by_day
 
 
@@ -106,11 +114,11 @@ def test_previous_row_crosses_buckets(spark):
             prev = uid
 
 
-def _series_frame(spark, values, unit="minute"):
+def _series_frame(spark, values, unit="minute", max_bucket_rows=1_000_000):
     t0 = datetime(2025, 3, 5, 10, 0, 0)
     rows = [("a1", f"u{i:03d}", t0 + timedelta(seconds=37 * i), v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "athlete_id string, event_uuid string, event_time timestamp, x double")
-    return add_buckets(df, "athlete_id", "event_time", "event_uuid", unit)
+    return add_buckets(df, "athlete_id", "event_time", "event_uuid", unit, max_bucket_rows=max_bucket_rows)
 
 
 def test_exponential_smoothing_small_case(spark):
@@ -125,11 +133,11 @@ def test_clamped_running_sum_small_case(spark):
     assert [round(r["v"], 9) for r in rows] == [0.0, 0.4, 15.0, 14.5]
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_scans_match_sequential(spark, seed):
+@pytest.mark.parametrize("seed,unit,limit", [(5, "minute", 1_000_000), (6, "minute", 1_000_000), (7, "day", 4)])
+def test_scans_match_sequential(spark, seed, unit, limit):
     rnd = random.Random(seed)
     values = [None if rnd.random() < 0.1 else rnd.uniform(-6, 6) for _ in range(300)]
-    df = _series_frame(spark, values)
+    df = _series_frame(spark, values, unit, limit)
     order = ["event_time", "event_uuid"]
     ewm = {r["event_uuid"]: r["s"] for r in exponential_smoothing(df, order, "x", "s", 0.1).collect()}
     clamp = {r["event_uuid"]: r["v"] for r in clamped_running_sum(df, order, "x", "v").collect()}
@@ -166,3 +174,21 @@ def test_moving_average_matches_rolling_mean(spark):
     for i, e in enumerate(expected):
         g = got[f"u{i:03d}"]
         assert (g is None and pd.isna(e)) or abs(g - e) < 1e-9
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_oversized_buckets_split_exactly(spark, seed):
+    """Tiny bucket limits force time-quantile cuts, crowded instants and id splits."""
+    rows = _make_rows(seed, 300)
+    # Made-up crowding: many readings of one athlete at one instant, and many without a time.
+    rows += [("a1", f"c{seed}-{i:03d}", "2025-03-05T10:00:00.500000", 100.0 + i % 7, 3.0, None, None, None, None) for i in range(40)]
+    rows += [("a1", f"n{seed}-{i:03d}", None, 90.0 + i % 5, 2.0, None, None, None, None) for i in range(30)]
+    silver = spark.createDataFrame(rows, SCHEMA)
+    cols = ["timestamp", "speed_kph", "hr_bpm", "acceleration_kph_per_s", "training_zone", "movement_status", "current_rank"]
+    split = gold_ops.fatigue_leaderboard(silver, bucket_unit="day", max_bucket_rows=5).select("athlete_id", *cols)
+    whole = gold_ops.fatigue_leaderboard(silver, bucket_unit="day", max_bucket_rows=None).select("athlete_id", *cols)
+    assert _canon(split) == _canon(whole)
+    got = {r["event_uuid"]: r for r in gold_ops.fatigue_metrics(silver, bucket_unit="day", max_bucket_rows=5).collect()}
+    expected = _brute_gold(pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")]))
+    for uid, (mean, acc) in expected.items():
+        assert got[uid]["hr_bpm"] == math.floor(mean + 0.5), uid
