@@ -52,9 +52,11 @@ def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str =
     time quantiles, and an instant (or the no-time group) holding more rows is
     cut by a longer id prefix, so no bucket grows with one hot series. Every
     split follows the series order, so windows over the buckets stay exact.
-    The extra work is one narrow count per bucket; split points are computed
-    only over oversized buckets, whose number is at most rows / max_bucket_rows,
-    which bounds the broadcast split table.
+    The extra work is one narrow count per bucket, run eagerly so that the
+    common case (no oversized bucket) keeps the plain plan; split points are
+    computed only over oversized buckets, whose number is at most
+    rows / max_bucket_rows, which bounds the broadcast split table. Pass a
+    stored (or cheap) input: the count reads it once more.
     """
     t = F.col(time_col)
     base = (
@@ -70,6 +72,8 @@ def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str =
     micros = F.unix_micros(t)
     counts = base.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > max_bucket_rows).select(*coarse)
+    if base.isStreaming or hot.isEmpty():
+        return base.withColumn("_bs", F.col("_bt")).withColumn("_bi", plain_id)
     hot_rows = base.join(F.broadcast(hot), coarse, "left_semi").filter(t.isNotNull()).select(*coarse, micros.alias("_t"))
     grid = [i / SPLIT_QUANTILES for i in range(1, SPLIT_QUANTILES)]
     cuts = hot_rows.groupBy(*coarse).agg(F.percentile_approx("_t", grid, 10_000).alias("_q"))

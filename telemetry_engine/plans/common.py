@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetry_engine.operators.quality import refine
+from telemetry_engine.operators.quality import clean_readings, refine
 from telemetry_engine.schemas import PAYLOAD_COLUMNS
 from telemetry_engine.session import apply_recommended_conf, scratch_path
 from telemetry_engine.sources.tables import read_table
@@ -46,3 +46,13 @@ def stored_silver(spark: SparkSession, root: str, outliers: str = "cap") -> Data
     path = scratch_path(spark, "silver")
     silver(spark, root, outliers).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Refined readings before the join (valid, one per event id, capped), stored once and scanned back.
+
+    Series jobs read them several times (bucket sizes, look-back, main pass).
+    """
+    path = scratch_path(spark, "clean")
+    clean_readings(bronze(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -256,12 +256,12 @@ def hr_anomaly_model(spark: SparkSession, root: str, factor: float = 3.0) -> Dat
 
 
 def sensor_dropouts(spark: SparkSession, root: str, gap_seconds: float = 10.0) -> DataFrame:
-    return athlete_ops.sensor_dropouts(clean_readings(common.bronze(spark, root)), gap_seconds)
+    return athlete_ops.sensor_dropouts(common.stored_clean(spark, root), gap_seconds)
 
 
 def athlete_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
     """Training sessions per athlete: start, end, duration, readings, mean heart rate, top speed."""
-    return athlete_ops.training_sessions(clean_readings(common.bronze(spark, root)), gap_minutes)
+    return athlete_ops.training_sessions(common.stored_clean(spark, root), gap_minutes)
 
 
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_engine.functions.time import strict_event_time
-from telemetry_engine.operators.quality import clean_readings
 from telemetry_engine.operators.scans import clamped_running_sum, exponential_smoothing, running_sum
 from telemetry_engine.operators.series import BUCKET_KEYS, add_buckets, previous_row
 from telemetry_engine.plans import common
@@ -79,7 +78,7 @@ FROM ({_SERIES_SQL})
 
 
 def series_rows(spark: SparkSession, root: str, bucket_unit: str = "day") -> DataFrame:
-    clean = clean_readings(common.bronze(spark, root)).filter(F.col("athlete_id").isNotNull())
+    clean = common.stored_clean(spark, root).filter(F.col("athlete_id").isNotNull())
     rows = clean.withColumn("event_time", strict_event_time("timestamp"))
     return add_buckets(rows, "athlete_id", "event_time", "event_uuid", bucket_unit)
 
