@@ -70,10 +70,13 @@ def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str =
 
     coarse = SERIES_KEYS + ["_bt"]
     micros = F.unix_micros(t)
+    plain = base.withColumn("_bs", F.col("_bt")).withColumn("_bi", plain_id)
+    if base.isStreaming or base.limit(max_bucket_rows + 1).count() <= max_bucket_rows:
+        return plain  # no bucket can be oversized
     counts = base.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > max_bucket_rows).select(*coarse)
-    if base.isStreaming or hot.isEmpty():
-        return base.withColumn("_bs", F.col("_bt")).withColumn("_bi", plain_id)
+    if hot.isEmpty():
+        return plain
     hot_rows = base.join(F.broadcast(hot), coarse, "left_semi").filter(t.isNotNull()).select(*coarse, micros.alias("_t"))
     grid = [i / SPLIT_QUANTILES for i in range(1, SPLIT_QUANTILES)]
     cuts = hot_rows.groupBy(*coarse).agg(F.percentile_approx("_t", grid, 10_000).alias("_q"))
