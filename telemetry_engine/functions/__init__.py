@@ -15,6 +15,7 @@ from telemetry_engine.functions.time import (
     elapsed_seconds,
     is_strict_event_time,
     lenient_event_time,
+    parse_event_time,
     strict_event_time,
     time_bucket,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "is_json_object",
     "lenient_event_time",
     "movement_status",
+    "parse_event_time",
     "payload_text",
     "readable_payload",
     "reading_status",

@@ -35,6 +35,20 @@ def strict_event_time(c: Column | str) -> Column:
     return F.when(c.rlike(STRICT_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_event_time(c: Column | str, strict: bool = False) -> Column:
+    """Strict ISO event time as UTC.
+
+    With ``strict=True`` a non-null text that is not in the accepted form
+    fails the query instead of becoming null, for pipelines that must stop on
+    a malformed reading rather than silently drop its time.
+    """
+    c = as_column(c)
+    parsed = strict_event_time(c)
+    if not strict:
+        return parsed
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("malformed event time: "), c))).otherwise(parsed)
+
+
 def lenient_event_time(c: Column | str) -> Column:
     """Parse ISO date-time with 'T' or space, optional fraction and zone, as UTC.
 

@@ -84,3 +84,16 @@ def test_readable_payload(spark):
 def test_batch_label(spark):
     df = spark.createDataFrame([(datetime(2025, 3, 4, 10, 37, 53, 787197),)], "t timestamp")
     assert df.select(batch_label("t")).first()[0] == "20250304-103753"
+
+
+def test_parse_event_time_strict_mode(spark):
+    import pytest
+
+    from telemetry_engine.functions import parse_event_time
+
+    good = _one_col(spark, ["2025-03-05T10:00:01", None], "string")
+    assert [r[0] for r in good.select(parse_event_time("v", strict=True)).collect()] == [datetime(2025, 3, 5, 10, 0, 1), None]
+    bad = _one_col(spark, ["2025-03-05 10:00:01"], "string")
+    assert bad.select(parse_event_time("v")).first()[0] is None
+    with pytest.raises(Exception, match="malformed event time"):
+        bad.select(parse_event_time("v", strict=True)).collect()
