@@ -36,8 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Each recurrence is three small pieces of arithmetic: how one step changes a
 # bucket summary, how a bucket summary advances the state carried from bucket
-# to bucket, and how one step changes the carried state inside a bucket. The drivers below stream sorted Arrow batches through
-# them row by row, so Python holds one bucket's running values at a time.
+# to bucket, and how one step changes the carried state inside a bucket.
+# ``_scan`` streams sorted Arrow batches through them row by row, so Python
+# holds one bucket's running values at a time.
 
 
 class ExponentialSmoothing:
