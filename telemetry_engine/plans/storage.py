@@ -11,12 +11,17 @@ from pyspark.sql.types import DateType, StructField, StructType
 from telemetry_engine.functions.time import strict_event_time
 from telemetry_engine.operators import gold as gold_ops
 from telemetry_engine.plans import common
-from telemetry_engine.plans.refine import run_refine
+from telemetry_engine.plans.refine import SILVER_SQL, STRICT_TIME_SQL, run_refine
 from telemetry_engine.session import scratch_path
 from telemetry_engine.sources.tables import read_silver
 
 DATE_COLUMN = "event_date"
 
+# Silver with its event date, as DuckDB SQL (null date for text not in the strict form).
+SILVER_BY_DATE_SQL = f"""
+SELECT *, CAST(({STRICT_TIME_SQL.format(c="timestamp")}) AS DATE) AS event_date FROM ({SILVER_SQL})
+"""
+
 # Compacted files aim at this many bytes each.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 

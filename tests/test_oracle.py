@@ -73,8 +73,7 @@ def test_query_matches_sql(spark, cons, name, data):
 
 def test_silver_partitioned_by_date(spark, cons):
     root, con = cons["odd"]
-    sql = f"SELECT *, CAST(({refine.STRICT_TIME_SQL.format(c='timestamp')}) AS DATE) AS event_date FROM ({refine.SILVER_SQL})"
-    assert mismatches(storage.silver_partitioned_by_date(spark, root), con, sql) == []
+    assert mismatches(storage.silver_partitioned_by_date(spark, root), con, storage.SILVER_BY_DATE_SQL) == []
 
 
 def test_stream_sql_states_batch_results(spark, cons):
