@@ -13,7 +13,6 @@ from telemetry_engine.operators import gold as gold_ops
 from telemetry_engine.plans import common
 from telemetry_engine.plans.refine import SILVER_SQL, STRICT_TIME_SQL, run_refine
 from telemetry_engine.session import scratch_path
-from telemetry_engine.sources.tables import read_silver
 
 DATE_COLUMN = "event_date"
 
@@ -92,12 +91,14 @@ def bronze_compaction(spark: SparkSession, root: str, target_file_bytes: int = T
 
 def register_silver_and_gold(spark: SparkSession, silver_path: str, table: str = "silver_telemetry",
                              view: str = "gold_fatigue_analysis") -> None:
-    """Expose Silver as a named table and Gold as a named view over it.
+    """Expose Silver as a named (external) catalog table and Gold as a named view over it.
 
-    Registering again replaces both and picks up the current Silver files.
+    Registering again replaces both and picks up the current Silver files;
+    dropping the external table never touches its files.
     """
     spark.catalog.dropTempView(table)
-    read_silver(spark, silver_path, table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=silver_path, source="parquet")
     register_gold_view(spark, view, table)
 
 
