@@ -110,10 +110,6 @@ def add_buckets(df: DataFrame, key: str, time_col: str, id_col: str, unit: str =
     )
 
 
-def drop_buckets(df: DataFrame) -> DataFrame:
-    return df.drop(*BUCKET_KEYS)
-
-
 def last_n(arr: Column | str, n: int | Column) -> Column:
     """The last ``n`` elements of an array (all of it when shorter, empty for n <= 0)."""
     a = F.col(arr) if isinstance(arr, str) else arr

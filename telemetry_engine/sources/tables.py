@@ -15,13 +15,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def readings_payload(spark: SparkSession, root: str) -> DataFrame:
-    """The landed readings restricted to the six payload fields (the Bronze record)."""
-    from telemetry_engine.schemas import PAYLOAD_COLUMNS
-
-    return read_table(spark, root, "readings").select(*PAYLOAD_COLUMNS)
-
-
 def read_silver(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Scan a Silver Parquet table; with ``name`` it is also registered for SQL."""
     df = spark.read.parquet(path)

@@ -97,3 +97,10 @@ def test_parse_event_time_strict_mode(spark):
     assert bad.select(parse_event_time("v")).first()[0] is None
     with pytest.raises(Exception, match="malformed event time"):
         bad.select(parse_event_time("v", strict=True)).collect()
+
+
+def test_shuffle_partition_sizing():
+    from telemetry_engine.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 24
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 409_600
