@@ -134,8 +134,8 @@ FROM r GROUP BY 1
 """
 
 LANDING_BATCHES_SQL = """
-WITH b AS (SELECT source_file, landed_at, count(*) AS records FROM readings GROUP BY 1, 2)
-SELECT source_file, landed_at, records, strftime(timezone('UTC', landed_at), '%Y%m%d-%H%M%S') AS batch_label,
+WITH b AS (SELECT source_file, timezone('UTC', landed_at) AS landed_at, count(*) AS records FROM readings GROUP BY 1, 2)
+SELECT source_file, landed_at, records, strftime(landed_at, '%Y%m%d-%H%M%S') AS batch_label,
        count(*) OVER (PARTITION BY source_file) > 1 AS name_collision
 FROM b
 """
@@ -168,7 +168,7 @@ FROM readings
 DUPLICATE_EVENTS_SQL = """
 SELECT event_uuid, count(*) AS copies,
        count(DISTINCT (event_uuid, athlete_id, timestamp, heart_rate, speed, location)) AS distinct_payloads,
-       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       timezone('UTC', min(landed_at)) AS first_landed_at, timezone('UTC', max(landed_at)) AS last_landed_at,
        count(DISTINCT source_file) AS distinct_files
 FROM readings WHERE event_uuid IS NOT NULL GROUP BY event_uuid HAVING count(*) > 1
 """

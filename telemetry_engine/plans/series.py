@@ -72,7 +72,7 @@ INTEGRATE_TRACK_SQL = f"""
 SELECT event_uuid, athlete_id,
        43.6426 + 1e-5 * sum(coalesce(speed, 0)) OVER (PARTITION BY athlete_id ORDER BY rn
                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lat,
-       -79.3871 + 0.0 AS lon
+       CAST(-79.3871 AS DOUBLE) AS lon
 FROM ({_SERIES_SQL})
 """
 

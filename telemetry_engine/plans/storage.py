@@ -21,6 +21,9 @@ SILVER_BY_DATE_SQL = f"""
 SELECT *, CAST(({STRICT_TIME_SQL.format(c="timestamp")}) AS DATE) AS event_date FROM ({SILVER_SQL})
 """
 
+# The compacted copy holds exactly the landed rows (times as UTC wall clock).
+COMPACTION_SQL = "SELECT * REPLACE (timezone('UTC', landed_at) AS landed_at) FROM readings"
+
 # Compacted files aim at this many bytes each.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 

@@ -54,7 +54,7 @@ CASES = {
     "resume_from_commits": (lambda s, d: topic.resume_from_commits(s, d, group=GROUP),
                             topic.RESUME_SQL_TEMPLATE.replace("__GROUP__", GROUP)),
     "consumer_lag": (topic.consumer_lag, topic.CONSUMER_LAG_SQL),
-    "bronze_compaction": (storage.bronze_compaction, "SELECT * FROM readings"),
+    "bronze_compaction": (storage.bronze_compaction, storage.COMPACTION_SQL),
 }
 
 
