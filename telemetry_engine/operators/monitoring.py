@@ -43,7 +43,10 @@ def active_sensors(silver: DataFrame, key: str = "athlete_id") -> DataFrame:
 
 
 def newest_first(n: int) -> list[Column]:
-    return [F.col("timestamp").desc_nulls_last(), F.col("event_uuid").asc_nulls_last()]
+    """Newest timestamp text first, then event id; the rest only fixes the order of ties."""
+    ties = ["name", "country", "team", "speed", "heart_rate", "location"]
+    return [F.col("timestamp").desc_nulls_last(), F.col("event_uuid").asc_nulls_last(),
+            *[F.col(c).asc_nulls_last() for c in ties]]
 
 
 def latest_events(silver: DataFrame, n: int = 10) -> DataFrame:
