@@ -46,7 +46,8 @@ def parse_event_time(c: Column | str, strict: bool = False) -> Column:
     parsed = strict_event_time(c)
     if not strict:
         return parsed
-    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("malformed event time: "), c))).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit("malformed event time: "), c))
+    return F.when(c.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
 
 def lenient_event_time(c: Column | str) -> Column:

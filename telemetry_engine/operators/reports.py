@@ -42,7 +42,9 @@ def late_arrivals(readings: DataFrame, late_after_seconds: float = 600) -> DataF
 def arrival_delay_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per landing day (UTC): rows with a strict event time and approximate p50/p99 delays."""
     t = strict_event_time("timestamp")
-    timed = readings.select(F.to_date("landed_at").alias("landing_day"), fractional_seconds(F.col("landed_at"), t).alias("d")).filter(F.col("d").isNotNull())
+    timed = readings.select(
+        F.to_date("landed_at").alias("landing_day"), fractional_seconds(F.col("landed_at"), t).alias("d")
+    ).filter(F.col("d").isNotNull())
     q = F.percentile_approx("d", [0.5, 0.99], accuracy)
     return timed.groupBy("landing_day").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "landing_day", "rows", F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p99_delay_s")
@@ -85,7 +87,9 @@ def timestamp_validation(readings: DataFrame) -> DataFrame:
 
 def reading_status_labels(readings: DataFrame, outlier_above: float = 250) -> DataFrame:
     """Each raw reading labelled NULL, OUTLIER or OK by heart rate."""
-    return readings.select("event_uuid", "athlete_id", "heart_rate", reading_status("heart_rate", outlier_above).alias("reading_status"))
+    return readings.select(
+        "event_uuid", "athlete_id", "heart_rate", reading_status("heart_rate", outlier_above).alias("reading_status")
+    )
 
 
 def duplicate_events_report(readings: DataFrame) -> DataFrame:
