@@ -192,3 +192,26 @@ def test_oversized_buckets_split_exactly(spark, seed):
     expected = _brute_gold(pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")]))
     for uid, (mean, acc) in expected.items():
         assert got[uid]["hr_bpm"] == math.floor(mean + 0.5), uid
+
+
+def test_zone_minutes_match_sequential_walk(spark):
+    rows = _make_rows(31)
+    silver = spark.createDataFrame(rows, SCHEMA)
+    metrics = gold_ops.fatigue_metrics(silver, bucket_unit="minute")
+    got = {(r["athlete_id"], r["day"], r["training_zone"]): (r["readings"], r["minutes"])
+           for r in gold_ops.zone_minutes_per_day(metrics).collect()}
+    pdf = metrics.select("athlete_id", "event_uuid", "name", "country", "team", "timestamp", "training_zone").toPandas()
+    pdf = pdf[pdf["athlete_id"].notna() & pdf["timestamp"].notna()]
+    expected = {}
+    for _, g in pdf.groupby("athlete_id"):
+        g = g.sort_values(["timestamp", "event_uuid"])
+        prev = None
+        for r in g.itertuples():
+            credit = 0.0 if prev is None else min((r.timestamp - prev).total_seconds(), 10.0)
+            key = (r.athlete_id, r.timestamp.date(), r.training_zone)
+            n, m = expected.get(key, (0, 0.0))
+            expected[key] = (n + 1, m + credit / 60.0)
+            prev = r.timestamp
+    assert set(got) == set(expected)
+    for key, (n, m) in expected.items():
+        assert got[key][0] == n and abs(got[key][1] - m) < 1e-9
