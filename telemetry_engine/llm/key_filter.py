@@ -18,28 +18,35 @@ BUCKETS = 1024
 
 
 def _bit(key: Column | str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS * BUCKET_BITS))
+    """The bit of a key, counted from 1 as Spark's bitmap functions do."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS * BUCKET_BITS)) + 1
 
 
-def may_be_listed(keys: DataFrame, key: str):
-    """A function from a key column to a boolean column: false only for keys that ``keys`` lacks."""
-    bits = keys.select(_bit(key).alias("bit"))
+def key_bitmap(bits: DataFrame) -> np.ndarray:
+    """The bitmap, as bytes, in which each bit listed in the column ``bit`` is set."""
     rows = (
         bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
         .collect()
     )
-    whole = np.zeros((BUCKETS + 2, BUCKET_BITS // 8), dtype=np.uint8)
+    whole = np.zeros((BUCKETS, BUCKET_BITS // 8), dtype=np.uint8)
     for row in rows:
-        whole[row.bucket] = np.frombuffer(bytes(row.bits), dtype=np.uint8)
-    # Spark numbers the bit of hash 0 as bucket 0 or 1, by version; ask it where each bucket begins.
-    first = keys.sparkSession.range(1).select(F.bitmap_bucket_number(F.lit(0).cast("long")), F.bitmap_bit_position(F.lit(0).cast("long"))).first()
-    shared = keys.sparkSession.sparkContext.broadcast(whole[first[0] :].reshape(-1))
+        whole[row.bucket - 1] = np.frombuffer(bytes(row.bits), dtype=np.uint8)
+    return whole.reshape(-1)
+
+
+def bit_is_set(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bits at these places, counted from 0, are set."""
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+def may_be_listed(keys: DataFrame, key: str):
+    """A function from a key column to a boolean column: false only for keys that ``keys`` lacks."""
+    shared = keys.sparkSession.sparkContext.broadcast(key_bitmap(keys.select(_bit(key).alias("bit"))))
 
     @F.pandas_udf("boolean")
     def marked(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy(dtype=np.int64)
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+        return pd.Series(bit_is_set(shared.value, bit.to_numpy(dtype=np.int64) - 1))
 
     return lambda column: marked(_bit(column))
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm import exact_copies, packing, secret_scan, sharding, token_counts
+from telemetry_engine.llm import exact_copies, inner_products, language_model, mixing, near_copies, packing, quality, secret_scan, sharding, token_counts
 from telemetry_engine.sources.tables import read_table
 
 
@@ -56,3 +56,34 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes."""
     placed = sharding.shard_by_size(read_table(spark, data_dir, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from labelled documents of which a quarter is held out."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality.score_quality(documents, quality.fit_quality(documents, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return inner_products.top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep so that small sources, languages and topics weigh more."""
+    documents = read_table(spark, data_dir, "documents")
+    return mixing.mix_documents(documents, {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of("text")})
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, by a model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
