@@ -31,7 +31,7 @@ PERCENT = 80
 # A shingle is common if this many documents share it within a stretch of so many shingles.
 COMMON_DOCUMENTS = 3
 STRETCH_SHINGLES = 4_000_000
-SMALL_REGION = 48
+SMALL_REGION = 6
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
 PARITY_BITS = 512
@@ -142,10 +142,13 @@ def _candidates(windows: DataFrame, percent: int) -> DataFrame:
             # The last region may go on in the next batch; a large one need not wait.
             cut = len(region) if batch is None or large[-1] else starts[-1]
             done = starts < cut
-            for start, size in zip(starts[done & large], sizes[done & large], strict=True):
-                if pivot is None or pivot[0] != region[start]:
-                    pivot = region[start], ids[start]
-                yield np.full(size, pivot[1]), ids[start : start + size], np.full(size, region[start])
+            pivots = ids[starts]
+            if pivot is not None and region[0] == pivot[0]:
+                pivots[0] = pivot[1]
+            if large[-1]:
+                pivot = region[-1], pivots[-1]
+            wide = np.repeat(done & large, sizes)
+            yield np.repeat(pivots, sizes)[wide], ids[wide], region[wide]
             rest = np.repeat(done & ~large, sizes)
             yield small(region[rest], ids[rest], n[rest])
             waiting = [x[cut:] for x in waiting]
@@ -158,14 +161,18 @@ def _candidates(windows: DataFrame, percent: int) -> DataFrame:
     return sorted_windows.mapInArrow(pairs, "a long, b long, region long")
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False only for pairs that are too far apart: two sets differ at least where their parity sketches do."""
+    differ = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(PARITY_BITS // 64))
+    sum_n = F.col(f"n_{a}") + F.col(f"n_{b}")
+    return (100 + percent) * (sum_n - differ) >= 2 * percent * sum_n
+
+
 def _compared(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be linked, with their exact distances."""
     own = documents.select("id", "n", "parity")
     both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
-    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    # Sets differ at least where their parities do: a lower bound of the distance.
-    sum_n = F.col("n_a") + F.col("n_b")
-    pairs = stored(both.where((100 + percent) * (sum_n - differ) >= 2 * percent * sum_n).select("a", "b"), "near-pairs")
+    pairs = stored(both.where(_may_link("a", "b", percent)).select("a", "b"), "near-pairs")
 
     def sets(batches):
         for block in text_blocks(batches):
@@ -227,12 +234,13 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
     if not regions.isEmpty():
         distances = compared.select("a", "b", "distance")
         members = regions.select("region", F.col("b").alias("id"), *_ordered(F.col("a"), F.col("b")))
-        members = members.join(distances, ["a", "b"], "left").join(components, "id", "left").join(chosen.select("id", "n"), "id")
-        members = stored(members.select("region", "id", "n", "distance", F.coalesce("component", "id").alias("component")), "near-regions")
+        members = members.join(distances, ["a", "b"], "left").join(components, "id", "left").join(chosen.select("id", "n", "parity"), "id")
+        members = stored(members.select("region", "id", "n", "parity", "distance", F.coalesce("component", "id").alias("component")), "near-regions")
         left, right = (members.toDF("region", *(f"{name}_{side}" for name in members.columns[1:])) for side in "xy")
         apart = F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - percent / 100 + 1e-9
-        again = left.join(right, "region").where(F.col("component_x") < F.col("component_y")).where(F.coalesce(apart, F.lit(True)))
-        again = again.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).select(*_ordered(F.col("id_x"), F.col("id_y")))
+        again = left.join(right, "region").where(F.col("component_x") < F.col("component_y"))
+        again = again.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).where(F.coalesce(apart, F.lit(True)))
+        again = again.where(_may_link("x", "y", percent)).select(*_ordered(F.col("id_x"), F.col("id_y")))
         again = stored(again.distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
         more = _compared(again, rows, chosen, percent).where("linked").select("a", "b")
         if not more.isEmpty():
