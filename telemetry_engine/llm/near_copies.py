@@ -34,7 +34,9 @@ STRETCH_SHINGLES = 4_000_000
 SMALL_REGION = 6
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
-PARITY_BITS = 512
+PARITY_BITS = 2048
+# Sketches fold to fewer bits where many pairs are looked at.
+FOLDED_WORDS = 8
 
 
 def window_size(n: int, percent: int = PERCENT) -> int:
@@ -161,43 +163,46 @@ def _candidates(windows: DataFrame, percent: int) -> DataFrame:
     return sorted_windows.mapInArrow(pairs, "a long, b long, region long")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
+def _may_link(a: str, b: str, percent: int, words: int) -> Column:
     """False only for pairs that are too far apart: two sets differ at least where their parity sketches do."""
-    differ = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(PARITY_BITS // 64))
+    differ = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(words))
     sum_n = F.col(f"n_{a}") + F.col(f"n_{b}")
     return (100 + percent) * (sum_n - differ) >= 2 * percent * sum_n
 
 
+def _folded(parity: str) -> Column:
+    """A parity sketch of ``FOLDED_WORDS`` words from a longer one."""
+    words = []
+    for i in range(FOLDED_WORDS):
+        word = F.col(parity)[i]
+        for k in range(i + FOLDED_WORDS, PARITY_BITS // 64, FOLDED_WORDS):
+            word = word.bitwiseXOR(F.col(parity)[k])
+        words.append(word)
+    return F.array(*words)
+
+
 def _compared(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be linked, with their exact distances."""
     own = documents.select("id", "n", "parity")
     both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
-    pairs = stored(both.where(_may_link("a", "b", percent)).select("a", "b"), "near-pairs")
+    pairs = stored(both.where(_may_link("a", "b", percent, PARITY_BITS // 64)).select("a", "b"), "near-pairs")
 
     def sets(batches):
         for block in text_blocks(batches):
-            found = [own.tobytes() for own in shingle_sets(block.column("text"))]
-            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
+            found = list(shingle_sets(block.column("text")))
+            cuts = np.cumsum([0, *map(len, found)])
+            values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([block.column("id"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))], ["id", "shingles"])
 
     ids = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "near-ids")
-    shingles = with_keys(rows, ids, "id").select("id", "text").mapInArrow(sets, "id long, shingles binary")
+    shingles = with_keys(rows, ids, "id").select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
     shingles = stored(shingles, "near-shingles")
 
-    def measure(batches):
-        for batch in batches:
-            distances = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = (np.frombuffer(side.as_buffer(), dtype=np.uint64) for side in (left, right))
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                both = int((y[at] == x).sum())
-                distances.append((both, len(x) + len(y) - both))
-            shared, united = np.array(distances, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(1 - shared / united), pa.array(100 * shared >= percent * united)], ["a", "b", "distance", "linked"]
-            )
-
-    joined = pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b").select("a", "b", "left", "right")
-    return stored(joined.mapInArrow(measure, "a long, b long, distance double, linked boolean"), "near-distances")
+    joined = pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
+    shared = joined.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("both"))
+    united = F.col("both") - F.col("shared")
+    measured = shared.select("a", "b", (1 - F.col("shared") / united).alias("distance"), (100 * F.col("shared") >= percent * united).alias("linked"))
+    return stored(measured, "near-distances")
 
 
 def _ordered(a: Column, b: Column) -> list[Column]:
@@ -234,13 +239,13 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
     if not regions.isEmpty():
         distances = compared.select("a", "b", "distance")
         members = regions.select("region", F.col("b").alias("id"), *_ordered(F.col("a"), F.col("b")))
-        members = members.join(distances, ["a", "b"], "left").join(components, "id", "left").join(chosen.select("id", "n", "parity"), "id")
+        members = members.join(distances, ["a", "b"], "left").join(components, "id", "left").join(chosen.select("id", "n", _folded("parity").alias("parity")), "id")
         members = stored(members.select("region", "id", "n", "parity", "distance", F.coalesce("component", "id").alias("component")), "near-regions")
         left, right = (members.toDF("region", *(f"{name}_{side}" for name in members.columns[1:])) for side in "xy")
         apart = F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - percent / 100 + 1e-9
         again = left.join(right, "region").where(F.col("component_x") < F.col("component_y"))
         again = again.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).where(F.coalesce(apart, F.lit(True)))
-        again = again.where(_may_link("x", "y", percent)).select(*_ordered(F.col("id_x"), F.col("id_y")))
+        again = again.where(_may_link("x", "y", percent, FOLDED_WORDS)).select(*_ordered(F.col("id_x"), F.col("id_y")))
         again = stored(again.distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
         more = _compared(again, rows, chosen, percent).where("linked").select("a", "b")
         if not more.isEmpty():
