@@ -15,13 +15,13 @@ from telemetry_engine.functions.columns import as_column
 
 # The accepted event-time text: date, 'T', time, and an optional fraction of
 # one to six digits, with nothing before or after.
-STRICT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+STRICT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Looser ISO forms accepted by the monitoring queries: 'T' or space as the
 # separator, any fraction, an optional zone; a bare date means midnight.
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_DATETIME_NO_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-_DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_DATETIME_NO_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+_DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def is_strict_event_time(c: Column | str) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from telemetry_engine.functions.time import age_seconds, as_of_literal, lenient_event_time
 
@@ -79,7 +78,8 @@ def busiest_athletes(silver: DataFrame, k: int = 10) -> DataFrame:
     of the per-athlete counts (null id included) and needs no second pass.
     """
     per = silver.groupBy("athlete_id").agg(F.count_distinct("event_uuid").alias("readings"))
-    per = per.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy()))
+    total = per.agg(F.sum("readings").alias("total"))  # one row
+    per = per.crossJoin(F.broadcast(total)).withColumn("share", F.col("readings") / F.col("total"))
     return (
         per.filter(F.col("athlete_id").isNotNull())
         .orderBy(F.col("readings").desc(), F.col("athlete_id").asc())

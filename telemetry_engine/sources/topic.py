@@ -19,13 +19,13 @@ def read_topic(spark: SparkSession, topic: str, options: dict[str, str] | None =
     """Subscribe to ``topic`` as a stream, from the earliest offset on first start.
 
     A restarted query resumes from its checkpoint, not from ``starting_offsets``.
-    ``failOnDataLoss`` is off so that expired offsets do not stop the landing job.
+    Offsets that expired unread stop the query, as messages would be missed;
+    ``options`` can set ``failOnDataLoss`` to ``false`` to go on without them.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
