@@ -93,10 +93,12 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray, rounds: in
             steps = x[low] / np.maximum(x[low] - fit[fit <= 1e-12], 1e-300)
             step = min(1.0, float(steps.min()))
             x[columns] += step * (fit - x[columns])
-            active[low[steps <= step]] = False
+            active[low[steps <= steps.min()]] = False
             x[~active] = 0
         x[:] = 0
         x[columns] = fit
+        if not active[best]:
+            break  # rounding alone made it look useful
     return x
 
 
