@@ -8,14 +8,18 @@ region is among those of the document's first fifth: the document is
 replicated into that window of regions, and every close pair meets in one.
 
 Small regions compare all their documents. In a large one, a document becomes
-the pivot and all others are compared with it; most fall into its component.
-The region is then joined again between different components only, for pairs
-that the triangle inequality allows: their distances to the pivot may differ
-by 0.2 at most. No link between components is lost.
+the pivot and all others are compared with it; many fall into its component.
+While a region has many pairs between different components, more of its
+documents become pivots, until these hardly find links any more. At last the
+region is joined between the components that are left, for pairs that the
+triangle inequality allows: their distances to the first pivot may differ by
+0.2 at most. No link between components is lost.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +36,11 @@ PERCENT = 80
 COMMON_DOCUMENTS = 3
 STRETCH_SHINGLES = 4_000_000
 SMALL_REGION = 6
+# Large regions get so many new pivots at a time, while they have more open pairs than this for each member.
+NEW_PIVOTS = 8
+OPEN_PAIRS = 8
+# Once fewer of the pairs with new pivots are linked, the regions are joined.
+LEAST_LINKED = 0.01
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
 PARITY_BITS = 2048
@@ -209,6 +218,33 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of regions with their present components."""
+    found = members.select("region", "id").join(components, "id", "left")
+    return stored(found.withColumn("component", F.coalesce("component", "id")), "near-members")
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """For each region with several components, its members and its pairs between components."""
+    sizes = members.groupBy("region", "component").agg(F.count("*").cast("double").alias("size"))
+    sums = sizes.groupBy("region").agg(F.sum("size").alias("members"), F.sum(F.col("size") * F.col("size")).alias("squares"))
+    return sums.select("region", "members", ((F.col("members") * F.col("members") - F.col("squares")) / 2).alias("pairs")).where("pairs > 0")
+
+
+def _pivot_pairs(members: DataFrame, step: int) -> DataFrame:
+    """Pairs of new pivots with members of other components, in regions with many open pairs.
+
+    Pivots have the smallest hashes, so that regions of much the same members
+    take the same ones.
+    """
+    crowded = _open_pairs(members).where(F.col("pairs") > OPEN_PAIRS * F.col("members")).select("region")
+    own = F.xxhash64("id", F.lit(step))
+    pivots = members.join(crowded, "region", "left_semi").groupBy("region", F.pmod(own, F.lit(NEW_PIVOTS)).alias("slot"))
+    pivots = pivots.agg(F.min(F.struct(own.alias("order"), "id", "component")).alias("pivot")).select("region", "pivot")
+    met = members.join(pivots, "region").where(F.col("component") != F.col("pivot.component"))
+    return met.select(*_ordered(F.col("id"), F.col("pivot.id"))).distinct()
+
+
 def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links.
 
@@ -237,20 +273,29 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
 
     regions = met.where("region is not null")
     if not regions.isEmpty():
-        distances = compared.select("a", "b", "distance")
-        members = regions.select("region", F.col("b").alias("id"), *_ordered(F.col("a"), F.col("b")))
-        members = members.join(distances, ["a", "b"], "left").join(components, "id", "left").join(chosen.select("id", "n", _folded("parity").alias("parity")), "id")
-        members = stored(members.select("region", "id", "n", "parity", "distance", F.coalesce("component", "id").alias("component")), "near-regions")
-        left, right = (members.toDF("region", *(f"{name}_{side}" for name in members.columns[1:])) for side in "xy")
+        members = _labelled(regions.select("region", F.col("b").alias("id")), components)
+        for step in count():
+            new = stored(_pivot_pairs(members, step).join(pairs, ["a", "b"], "left_anti"), "near-pivots")
+            pairs = pairs.unionByName(new)
+            linked = _compared(new, rows, chosen, percent).where("linked").select("a", "b")
+            links = links.unionByName(linked)
+            if linked.count() <= LEAST_LINKED * new.count():
+                break
+            components = stored(connected_components(links), "near-components")
+            members = _labelled(members, components)
+
+        first = regions.select("region", F.col("b").alias("id"), *_ordered(F.col("a"), F.col("b")))
+        first = first.join(compared.select("a", "b", "distance"), ["a", "b"], "left").select("region", "id", "distance")
+        still = members.join(_open_pairs(members), "region", "left_semi").join(first, ["region", "id"])
+        still = stored(still.join(chosen.select("id", "n", _folded("parity").alias("parity")), "id"), "near-regions")
+        left, right = (still.toDF(*(name if name == "region" else f"{name}_{side}" for name in still.columns)) for side in "xy")
         apart = F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - percent / 100 + 1e-9
         again = left.join(right, "region").where(F.col("component_x") < F.col("component_y"))
         again = again.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).where(F.coalesce(apart, F.lit(True)))
         again = again.where(_may_link("x", "y", percent, FOLDED_WORDS)).select(*_ordered(F.col("id_x"), F.col("id_y")))
         again = stored(again.distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
-        more = _compared(again, rows, chosen, percent).where("linked").select("a", "b")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            components = stored(connected_components(links), "near-components")
+        links = links.unionByName(_compared(again, rows, chosen, percent).where("linked").select("a", "b"))
+        components = stored(connected_components(links), "near-components")
 
     found = whole.select("id", "n", "kept").join(components.toDF("kept", "component"), "kept", "left")
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "kept").alias("component_id"))
