@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, before = stored(ordered.distinct(), "components-links"), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "components-least")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         larger = both.where("b > a").join(least, "a").select(F.col("low").alias("a"), "b").distinct()
         larger = stored(larger, "components-larger")
-        least = stored(larger.groupBy("b").agg(F.min("a").alias("low")), "components-least")
+        least = larger.groupBy("b").agg(F.min("a").alias("low"))
         smaller = larger.join(least, "b").where("a != low").select(F.col("low").alias("a"), F.col("a").alias("b"))
         edges = stored(smaller.unionByName(least.select(F.col("low").alias("a"), "b")).distinct(), "components-links")
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
