@@ -234,12 +234,14 @@ def _open_pairs(members: DataFrame) -> DataFrame:
 def _pivot_pairs(members: DataFrame, step: int) -> DataFrame:
     """Pairs of new pivots with members of other components, in regions with many open pairs.
 
-    Pivots have the smallest hashes, so that regions of much the same members
-    take the same ones.
+    A document takes part in the largest of its regions only, as close ones
+    mostly share it; the join of the regions finds what this leaves out.
     """
-    crowded = _open_pairs(members).where(F.col("pairs") > OPEN_PAIRS * F.col("members")).select("region")
+    crowded = _open_pairs(members).where(F.col("pairs") > OPEN_PAIRS * F.col("members")).select("region", "members")
+    members = members.join(crowded, "region").groupBy("id", "component").agg(F.max(F.struct("members", "region")).alias("most"))
+    members = members.select("id", "component", F.col("most.region").alias("region"))
     own = F.xxhash64("id", F.lit(step))
-    pivots = members.join(crowded, "region", "left_semi").groupBy("region", F.pmod(own, F.lit(NEW_PIVOTS)).alias("slot"))
+    pivots = members.groupBy("region", F.pmod(own, F.lit(NEW_PIVOTS)).alias("slot"))
     pivots = pivots.agg(F.min(F.struct(own.alias("order"), "id", "component")).alias("pivot")).select("region", "pivot")
     met = members.join(pivots, "region").where(F.col("component") != F.col("pivot.component"))
     return met.select(*_ordered(F.col("id"), F.col("pivot.id"))).distinct()
