@@ -21,6 +21,8 @@ from telemetry_engine.llm.words import text_blocks, text_bytes, word_hashes
 MOST_LABELLED = 8192
 DIMENSIONS = 48
 NEIGHBOURS = 25
+# So many texts are described at a time: a description is wide, however short its text.
+BLOCK_ROWS = 256
 
 # Kinds of characters, each a set; 0 is any other byte, as in letters beyond a-z.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ",;", ".", "!?", "|", "\"'`", "()[]{}", "-_=~", "$#%&*@^+", "/\\:", "<>")
@@ -100,7 +102,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, key: st
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
 
     def describe(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, rows=BLOCK_ROWS):
             found = descriptions(block.column("text"))
             at, terms = np.nonzero(found)
             cuts = np.searchsorted(at, np.arange(len(found) + 1))
@@ -131,7 +133,7 @@ def score_quality(documents: DataFrame, space: LatentSpace | None, key: str = "d
     shared = documents.sparkSession.sparkContext.broadcast(space)
 
     def score(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, rows=BLOCK_ROWS):
             space = shared.value
             found = space.votes(descriptions(block.column("text"))) if space else np.full(block.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(found, pa.float64())], ["id", "score"])

@@ -37,13 +37,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, rows: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes of text, or a single longer row."""
+    """Cut batches so that each holds at most ``size`` bytes of text, or a single longer row, and at most ``rows`` rows."""
     for batch in batches:
         at, (_, ends) = 0, text_bytes(batch.column(column))
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
+            end = min(end, at + rows) if rows else end
             yield batch.slice(at, end - at)
             at = end
 
