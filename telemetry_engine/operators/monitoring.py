@@ -71,13 +71,13 @@ def freshness_per_athlete(silver: DataFrame, as_of: str | None = None) -> DataFr
     return per.withColumn("lag_seconds", age_seconds("newest_event_time", as_of_literal(as_of)))
 
 
-def busiest_athletes(silver: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` athletes by distinct readings, with their share of all readings.
+def busiest_athletes(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` athletes by refined readings, with their share of all readings.
 
-    Every event id belongs to one athlete id in Silver, so the total is the sum
-    of the per-athlete counts (null id included) and needs no second pass.
+    ``clean`` holds one row per event id (readings before the athlete join), so
+    plain counts are enough; the total includes readings without an athlete id.
     """
-    per = silver.groupBy("athlete_id").agg(F.count_distinct("event_uuid").alias("readings"))
+    per = clean.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("readings"))
     total = per.agg(F.sum("readings").alias("total"))  # one row
     per = per.crossJoin(F.broadcast(total)).withColumn("share", F.col("readings") / F.col("total"))
     return (
@@ -88,12 +88,16 @@ def busiest_athletes(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def country_activity(silver: DataFrame) -> DataFrame:
-    """Distinct athletes and readings per country value (null is one group)."""
-    return silver.groupBy("country").agg(
-        F.count_distinct("athlete_id").alias("athletes"),
-        F.count_distinct("event_uuid").alias("readings"),
-    )
+def country_activity(clean: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct athletes and readings per country value (null is one group).
+
+    ``clean`` holds one row per event id, so readings are counted per athlete
+    first and only those counts meet the athlete list. An athlete listed twice
+    with one country counts once there.
+    """
+    per = clean.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n"))
+    placed = per.join(dim.select("athlete_id", "country").distinct(), "athlete_id", "left")
+    return placed.groupBy("country").agg(F.count("athlete_id").alias("athletes"), F.sum("n").alias("readings"))
 
 
 def unmatched_athletes(clean: DataFrame, dim: DataFrame, on: str = "athlete_id") -> DataFrame:

@@ -205,11 +205,11 @@ def freshness_per_athlete(spark: SparkSession, root: str, as_of: str | None = No
 
 
 def busiest_athletes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return mon.busiest_athletes(common.silver(spark, root), k)
+    return mon.busiest_athletes(clean_readings(common.bronze(spark, root)), k)
 
 
 def country_activity(spark: SparkSession, root: str) -> DataFrame:
-    return mon.country_activity(common.silver(spark, root))
+    return mon.country_activity(clean_readings(common.bronze(spark, root)), common.athletes(spark, root))
 
 
 def unmatched_athletes(spark: SparkSession, root: str) -> DataFrame:

@@ -97,9 +97,12 @@ def register_silver_and_gold(spark: SparkSession, silver_path: str, table: str =
     """Expose Silver as a named (external) catalog table and Gold as a named view over it.
 
     Registering again replaces both and picks up the current Silver files;
-    dropping the external table never touches its files.
+    dropping the external table never touches its files. A managed table of
+    that name owns its files, so it is refused instead of dropped.
     """
     spark.catalog.dropTempView(table)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; choose another name")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=silver_path, source="parquet")
     register_gold_view(spark, view, table)
