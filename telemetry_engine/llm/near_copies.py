@@ -41,6 +41,8 @@ NEW_PIVOTS = 8
 OPEN_PAIRS = 8
 # Once fewer of the pairs with new pivots are linked, the regions are joined.
 LEAST_LINKED = 0.01
+# By so many of its regions a document tells in which one it first meets another.
+FIRST_REGIONS = 16
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
 PARITY_BITS = 2048
@@ -247,6 +249,25 @@ def _pivot_pairs(members: DataFrame, step: int) -> DataFrame:
     return met.select(*_ordered(F.col("id"), F.col("pivot.id"))).distinct()
 
 
+def _joined_regions(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of a region that may link two components.
+
+    Close documents share many regions, and a pair is given in the first of
+    them. Each document carries its first few regions for that: if two
+    documents have any of these in common, the first such is the first of all.
+    Otherwise, the pair may be given more than once.
+    """
+    lowest = members.groupBy("id").agg(F.slice(F.sort_array(F.collect_list("region")), 1, FIRST_REGIONS).alias("lowest"))
+    members = members.join(lowest, "id")
+    left, right = (members.toDF(*(name if name == "region" else f"{name}_{side}" for name in members.columns)) for side in "xy")
+    apart = F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - percent / 100 + 1e-9
+    met = left.join(right, "region").where(F.col("component_x") < F.col("component_y"))
+    met = met.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).where(F.coalesce(apart, F.lit(True)))
+    met = met.where(_may_link("x", "y", percent, FOLDED_WORDS))
+    met = met.where(F.coalesce(F.array_min(F.array_intersect("lowest_x", "lowest_y")), "region") == F.col("region"))
+    return met.select(*_ordered(F.col("id_x"), F.col("id_y")))
+
+
 def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links.
 
@@ -290,12 +311,7 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
         first = first.join(compared.select("a", "b", "distance"), ["a", "b"], "left").select("region", "id", "distance")
         still = members.join(_open_pairs(members), "region", "left_semi").join(first, ["region", "id"])
         still = stored(still.join(chosen.select("id", "n", _folded("parity").alias("parity")), "id"), "near-regions")
-        left, right = (still.toDF(*(name if name == "region" else f"{name}_{side}" for name in still.columns)) for side in "xy")
-        apart = F.abs(F.col("distance_x") - F.col("distance_y")) <= 1 - percent / 100 + 1e-9
-        again = left.join(right, "region").where(F.col("component_x") < F.col("component_y"))
-        again = again.where(100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")).where(F.coalesce(apart, F.lit(True)))
-        again = again.where(_may_link("x", "y", percent, FOLDED_WORDS)).select(*_ordered(F.col("id_x"), F.col("id_y")))
-        again = stored(again.distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
+        again = stored(_joined_regions(still, percent).distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
         links = links.unionByName(_compared(again, rows, chosen, percent).where("linked").select("a", "b"))
         components = stored(connected_components(links), "near-components")
 
