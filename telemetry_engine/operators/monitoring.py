@@ -122,9 +122,9 @@ def approx_distinct(column: str, lg_k: int) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
 
 
-def approx_active_sensors(silver: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct non-null athlete ids in Silver."""
-    return silver.agg(approx_distinct("athlete_id", lg_k).cast("bigint").alias("approx_unique_athletes"))
+def approx_active_sensors(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null athlete ids of refined readings; the athlete join adds none."""
+    return clean.agg(approx_distinct("athlete_id", lg_k).cast("bigint").alias("approx_unique_athletes"))
 
 
 def sample_points(silver: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:

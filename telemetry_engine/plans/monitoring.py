@@ -217,7 +217,7 @@ def unmatched_athletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
-    return mon.approx_active_sensors(common.silver(spark, root))
+    return mon.approx_active_sensors(clean_readings(common.bronze(spark, root)))
 
 
 def sampled_speed_hr_points(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
