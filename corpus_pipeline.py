@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_engine.llm import exact_copies, mixing, near_copies, packing, quality
-from telemetry_engine.llm.key_filter import without_keys
+from telemetry_engine.llm.key_filter import with_keys, without_keys
 from telemetry_engine.llm.queries import tokenizer_json
 from telemetry_engine.llm.storage import stored
 from telemetry_engine.sources.tables import read_table
@@ -37,10 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that small sources, languages and topics weigh more."""
+    """Sample and repeat documents so that small sources, languages and topics weigh more."""
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of("text")}
-    unselected = mixing.mix_documents(docs, columns).where("not selected").select("doc_id").distinct()
-    return without_keys(docs, stored(unselected, "pipeline-unselected"), "doc_id")
+    mixed = mixing.mix_documents(docs, columns).where("copies != 1").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    mixed = stored(mixed, "pipeline-copies")
+    repeated = with_keys(docs, mixed.where("copies > 1"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
+    return without_keys(docs, mixed.where("copies = 0"), "doc_id").unionAll(repeated.select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

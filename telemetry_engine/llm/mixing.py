@@ -3,7 +3,8 @@
 Tokens are summed per combination of the columns to balance. Iterative
 proportional fitting scales these sums to each column's target shares in turn
 until all hold together. A combination's fitted over its present tokens gives
-the probability with which its documents are drawn.
+the number of copies in which its documents are taken: the whole part for sure,
+and one more with the probability that is left.
 """
 
 from __future__ import annotations
@@ -56,30 +57,25 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 500) -> np
     return fitted
 
 
-def draw_chances(tokens: np.ndarray, fitted: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities in proportion to fitted over present tokens, 1 at most, that keep a share of all tokens."""
-    need = np.divide(fitted, tokens, out=np.zeros_like(tokens), where=tokens > 0)
-    low, high = 0.0, 1 / max(need[need > 0].min(initial=1.0), 1e-300)
-    for _ in range(100):
-        scale = (low + high) / 2
-        if (np.minimum(need * scale, 1) * tokens).sum() < keep * tokens.sum():
-            low = scale
-        else:
-            high = scale
-    return np.minimum(need * high, 1)
+def expected_copies(tokens: np.ndarray, fitted: np.ndarray, keep: float) -> np.ndarray:
+    """How often to take each token so that a share of all tokens comes out, divided as the fitted ones are."""
+    wanted = fitted * (keep * tokens.sum() / max(fitted.sum(), 1e-300))
+    return np.divide(wanted, tokens, out=np.zeros_like(tokens), where=tokens > 0)
 
 
 def mix_documents(
     documents: DataFrame, columns: dict[str, Column], power: float = 0.8, keep: float = 0.8, key: str = "doc_id", text: str = "text", seed: int = 0
 ) -> DataFrame:
-    """One row per input row: ``key``, the balanced columns, ``tokens``, ``probability`` and ``selected``.
+    """One row per input row: ``key``, the balanced columns, ``tokens``, ``weight``, ``copies``, ``probability`` and ``selected``.
 
     ``columns`` names what to balance. Each column's target shares are its
     present shares of all tokens to the given power, scaled to sum to 1.
     Tokens are words here. Null values count as a value of their own, and a
-    null text has one token. About ``keep`` of all tokens stay. Combinations
-    that would need more tokens than they have are kept whole; among the
-    others, expected tokens are in proportion to the fitted ones.
+    null text has one token. ``copies`` says how often to take a document, and
+    ``weight`` how often on average; documents of combinations that need more
+    tokens than they have are repeated. With copies counted, the result has
+    about ``keep`` of all tokens, in the target shares. ``selected`` documents
+    have a copy at least, which ``probability`` is the chance of.
     Repeated rows are selected together; an empty table gives no rows.
     """
     names = [f"by_{i}" for i in range(len(columns))]
@@ -102,13 +98,15 @@ def mix_documents(
     for axis in range(len(known)):
         share = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis)) ** power
         targets.append(share / max(share.sum(), 1e-300))
-    wanted = draw_chances(tokens, rake(tokens, targets), keep)
+    wanted = expected_copies(tokens, rake(tokens, targets), keep)
 
     cells = [(*(row[name] for name in names), float(wanted[tuple(place[row[name]] for place, name in zip(places, names, strict=True))])) for row in sums]
-    schema = ", ".join([*(f"{name} string" for name in names), "probability double"])
+    schema = ", ".join([*(f"{name} string" for name in names), "weight double"])
     cells = documents.sparkSession.createDataFrame(cells, schema)
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     keys = [f"g{i}" for i in range(len(names))]
-    joined = rows.select("*", *(column.alias(k) for column, k in zip(grouped, keys, strict=True))).join(F.broadcast(cells.toDF(*keys, "probability")), keys)
+    joined = rows.select("*", *(column.alias(k) for column, k in zip(grouped, keys, strict=True))).join(F.broadcast(cells.toDF(*keys, "weight")), keys)
     shown = [F.when(F.col(name) != NONE, F.col(name)).alias(column) for name, column in zip(names, columns, strict=True)]
-    return joined.select(F.col("id").alias(key), *shown, "tokens", "probability", (draw < F.col("probability")).alias("selected"))
+    copies = F.floor("weight") + (draw < F.col("weight") - F.floor("weight")).cast("long")
+    chance = F.least("weight", F.lit(1.0)).alias("probability")
+    return joined.select(F.col("id").alias(key), *shown, "tokens", "weight", copies.alias("copies"), chance, (copies > 0).alias("selected"))
