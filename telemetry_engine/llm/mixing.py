@@ -10,14 +10,14 @@ and one more with the probability that is left.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_engine.llm.storage import stored
 
-# Values of a column beyond the most frequent so many are balanced as one.
-MOST_VALUES = 200
-OTHER = "(other)"
+# So many combinations of values are fitted by the driver and broadcast; more are fitted where they are stored.
+DRIVER_COMBINATIONS = 200_000
 NONE = "(none)"
 
 # Words and marks by which a text's topic is told, in order of precedence.
@@ -42,21 +42,45 @@ def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
     return {value: share / sum(raised.values()) for value, share in raised.items()}
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 500) -> np.ndarray:
-    """Scale an array of tokens, one axis per column, until the sums along every axis are in the target shares."""
-    fitted = tokens / max(tokens.sum(), 1e-300)
+def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500) -> np.ndarray:
+    """Scale the tokens of combinations until their sums by each column's values are in the target shares.
+
+    ``places`` tells, column by column, which value each combination has. Where
+    no scaling meets all targets, it ends when it comes no closer to them.
+    """
+    fitted, before = tokens / max(tokens.sum(), 1e-300), np.inf
     for _ in range(rounds):
         off = 0.0
-        for axis, target in enumerate(targets):
-            sums = fitted.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis))
-            factor = np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0)
+        for place, target in zip(places, targets, strict=True):
+            sums = np.bincount(place, fitted, len(target))
             off = max(off, float(np.abs(sums - target)[sums > 0].max(initial=0)))
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(tokens.ndim)])
-        if off < 1e-9:
+            fitted = fitted * np.divide(target, sums, out=np.zeros_like(sums), where=sums > 0)[place]
+        if off < 1e-9 or off > 0.999 * before:
             break
+        before = off
     return fitted
 
 
+def rake_stored(cells: DataFrame, names: list[str], power: float, rounds: int = 100) -> DataFrame:
+    """Add ``fitted`` to combinations with ``tokens``: the same scaling as :func:`rake`, by grouped sums and joins."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    raised = F.pow(F.sum("tokens") / F.lit(float(total)), F.lit(power))
+    scales = [cells.groupBy(name).agg(raised.alias("raised")).agg(F.sum("raised")).first()[0] for name in names]
+    cells, before = cells.withColumn("fitted", F.col("tokens") / F.lit(float(total))), np.inf
+    for _ in range(rounds):
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name, scale in zip(names, scales, strict=True):
+            sums = cells.groupBy(name).agg((raised / F.lit(scale)).alias("target"), F.sum("fitted").alias("now"))
+            off = F.greatest("off", F.abs(F.col("now") - F.col("target"))).alias("off")
+            fitted = (F.col("fitted") * F.col("target") / F.col("now")).alias("fitted")
+            cells = stored(cells.join(sums, name).select(*names, "tokens", fitted, off), "mixing-fitted")
+        off = cells.agg(F.max("off")).first()[0]
+        if off < 1e-9 or off > 0.999 * before:
+            break
+        before = off
+    return cells.drop("off")
+
+
 def expected_copies(tokens: np.ndarray, fitted: np.ndarray, keep: float) -> np.ndarray:
     """How often to take each token so that a share of all tokens comes out, divided as the fitted ones are."""
     wanted = fitted * (keep * tokens.sum() / max(fitted.sum(), 1e-300))
@@ -83,29 +107,21 @@ def mix_documents(
     words = F.greatest(F.size(F.split(F.coalesce(text, F.lit("")), " ")), F.lit(1)).cast("long")
     rows = stored(documents.select(F.col(key).alias("id"), *values, words.alias("tokens")), "mixing-tokens")
 
-    known = []
-    for name in names:
-        top = rows.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name).limit(MOST_VALUES).collect()
-        known.append([row[name] for row in top] + [OTHER])
-    grouped = [F.when(F.col(name).isin(own[:-1]), F.col(name)).otherwise(OTHER).alias(name) for name, own in zip(names, known, strict=True)]
-    sums = rows.select(*grouped, "tokens").groupBy(*names).agg(F.sum("tokens").alias("tokens")).collect()
-
-    tokens = np.zeros([len(own) for own in known])
-    places = [{value: i for i, value in enumerate(own)} for own in known]
-    for row in sums:
-        tokens[tuple(place[row[name]] for place, name in zip(places, names, strict=True))] += row.tokens
-    targets = []
-    for axis in range(len(known)):
-        share = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis)) ** power
-        targets.append(share / max(share.sum(), 1e-300))
-    wanted = expected_copies(tokens, rake(tokens, targets), keep)
-
-    cells = [(*(row[name] for name in names), float(wanted[tuple(place[row[name]] for place, name in zip(places, names, strict=True))])) for row in sums]
-    schema = ", ".join([*(f"{name} string" for name in names), "weight double"])
-    cells = documents.sparkSession.createDataFrame(cells, schema)
+    cells = stored(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixing-combinations")
+    if cells.count() > DRIVER_COMBINATIONS:
+        cells = rake_stored(cells, names, power)
+        wanted = F.lit(float(keep * cells.agg(F.sum("tokens")).first()[0] / cells.agg(F.sum("fitted")).first()[0]))
+        weights = cells.select(*names, (F.col("fitted") * wanted / F.col("tokens")).alias("weight"))
+    else:
+        table = cells.toArrow()
+        tokens = table["tokens"].to_numpy().astype(float)
+        places = [np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in names]
+        raised = [np.bincount(place, tokens) ** power for place in places]
+        fitted = rake(tokens, places, [share / max(share.sum(), 1e-300) for share in raised])
+        table = table.select(names).append_column("weight", pa.array(expected_copies(tokens, fitted, keep)))
+        weights = F.broadcast(documents.sparkSession.createDataFrame(table, ", ".join([*(f"{name} string" for name in names), "weight double"])))
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    keys = [f"g{i}" for i in range(len(names))]
-    joined = rows.select("*", *(column.alias(k) for column, k in zip(grouped, keys, strict=True))).join(F.broadcast(cells.toDF(*keys, "weight")), keys)
+    joined = rows.join(weights, names)
     shown = [F.when(F.col(name) != NONE, F.col(name)).alias(column) for name, column in zip(names, columns, strict=True)]
     copies = F.floor("weight") + (draw < F.col("weight") - F.floor("weight")).cast("long")
     chance = F.least("weight", F.lit(1.0)).alias("probability")
