@@ -20,8 +20,10 @@ GOOD_SCORE = 0.7
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that their nearest labelled neighbours call poor."""
+    """Drop documents that their nearest labelled neighbours call poor; without labelled documents, all stay."""
     space = quality.fit_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), F.lit(True))
+    if space is None:
+        return docs
     poor = stored(quality.score_quality(docs, space).where(F.col("score") < GOOD_SCORE).select("doc_id").distinct(), "pipeline-poor")
     return without_keys(docs, poor, "doc_id")
 
