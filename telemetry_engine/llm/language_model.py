@@ -10,7 +10,7 @@ then the word within its class, by its smoothed frequency.
 Word frequencies cover all training texts. Those of the most frequent words
 are broadcast in a table of bounded size; the rest are joined. The softmax
 starts from feature counts over all training texts and is improved by
-gradient steps, each summed over a different part of them.
+gradient steps, each summed over a different part of them, until all have been used.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ NEIGHBOUR_GROUPS = 256
 CLASSES = 32
 FEATURES = 1 << 14
 FREQUENT_WORDS = 500_000
-GRADIENT_STEPS, GRADIENT_PARTS = 3, 10
+GRADIENT_PARTS = 3
 # A text's end is a token too, alone in the first bucket and class.
 END_WORD = np.uint64(0x5E4D)
 _PORTION = 1 << 15
@@ -180,7 +180,7 @@ def _fit(training: DataFrame, near: np.ndarray) -> _Model:
     smooth = (seen + 5 * prior) / (seen.sum(axis=1, keepdims=True) + 5)
     model.weights = (0.4 * np.log(smooth / prior)).astype(np.float32)
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(GRADIENT_PARTS))
-    for step in range(GRADIENT_STEPS):
+    for step in range(GRADIENT_PARTS):
         seen, hoped = _feature_sums(training.where(part == step), model, expected=True)
         model.weights += (0.5 * np.clip((seen - hoped) / (np.maximum(seen, hoped) + 5), -1, 1)).astype(np.float32)
     return model
