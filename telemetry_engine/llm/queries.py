@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm import exact_copies, inner_products, language_model, mixing, near_copies, packing, quality, secret_scan, sharding, token_counts
+from telemetry_engine.llm import exact_copies, inner_products, language_model, lexical_search, mixing, near_copies, packing, periodic_runs, quality, secret_scan, sharding, token_counts
 from telemetry_engine.sources.tables import read_table
 
 
@@ -87,3 +87,27 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that each benchmark item's terms fit best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def summarize_runs(documents: DataFrame) -> DataFrame:
+    """How often every document repeats itself, its run of most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_runs(documents)
+    most = F.aggregate(
+        "runs", F.try_element_at("runs", F.lit(1)), lambda a, b: F.when(b.length * a.period > a.length * b.period, b).otherwise(a)
+    )
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", *(x[name].cast("string") for name in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
