@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm import exact_copies, inner_products, language_model, lexical_search, mixing, near_copies, packing, periodic_runs, quality, secret_scan, sharding, token_counts
+from telemetry_engine.llm import exact_copies, inner_products, language_model, lexical_search, mixing, near_copies, packing, periodic_runs, personal_data, quality, secret_scan, sharding, token_counts
 from telemetry_engine.sources.tables import read_table
 
 
@@ -111,3 +111,18 @@ def summarize_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by strict rules, a digest of their places, and all places."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def written(spans: str) -> Column:
+        name = F.lit(list(personal_data.KINDS))
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(name, x.kind), x.start.cast("string"), x.end.cast("string"))), ",")
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("strict", lambda x: x.kind == number)).cast("long")
+
+    counts = [count(number).alias(f"n_{kind}") for number, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written("strict"), 256).alias("base_sha256"), written("spans").alias("spans"))
