@@ -67,16 +67,15 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int, key: str = "ve
 
     ``is_query`` is a condition on ``key``, an integer column. Ties go to the
     smaller key; a query never meets rows with its own key. Shorter vectors
-    count as ending in zeros. Other columns are ignored; an empty table, or
-    one without queries, gives no rows.
+    count as ending in zeros. Rows that repeat a key are ranked each for itself,
+    but one of them asks. Other columns are ignored; an empty table, or one
+    without queries, gives no rows.
     """
     spark = rows.sparkSession
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    wanted = F.coalesce(is_query, F.lit(False)).alias("wanted")
-    flagged = rows.select("*", wanted).withColumnRenamed("wanted", "_wanted") if "wanted" in rows.columns else rows.select("*", wanted)
-    flag = "_wanted" if "_wanted" in flagged.columns else "wanted"
-    whole = integer_vectors(flagged.select(F.struct(key, flag).alias("id"), vector), "id", vector, scale)
-    vectors = stored(whole.select(F.col(f"id.{key}").alias("id"), F.col(f"id.{flag}").alias("wanted"), "vector", length.alias("length")).where("id is not null"), "vectors")
+    named = F.struct(F.col(key).alias("key"), F.coalesce(is_query, F.lit(False)).alias("wanted"))
+    whole = integer_vectors(rows.select(named.alias("id"), vector), "id", vector, scale).where("id.key is not null")
+    vectors = stored(whole.select(F.col("id.key").alias("id"), "id.wanted", "vector", length.alias("length")), "vectors")
     count, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
 
     longest = vectors.orderBy(F.desc("length"), "id").limit(BLOCK_ROWS).select("id", "vector").toArrow()
@@ -98,7 +97,7 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int, key: str = "ve
                 )
 
     blocks = -(-count // BLOCK_ROWS) or 1
-    queries = _in_blocks(vectors.where("wanted").repartition(max(1, blocks // 16)), width, "query").mapInArrow(
+    queries = _in_blocks(vectors.where("wanted").dropDuplicates(["id"]).repartition(max(1, blocks // 16)), width, "query").mapInArrow(
         thresholds, "query_ids binary, query_matrix binary, least binary"
     )
     by_length = _in_blocks(vectors.repartitionByRange(blocks, F.desc("length"), "id").sortWithinPartitions(F.desc("length")), width, "row")

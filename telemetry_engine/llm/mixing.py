@@ -48,6 +48,8 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray]
     ``places`` tells, column by column, which value each combination has. Where
     no scaling meets all targets, it ends when it comes no closer to them.
     """
+    if not len(tokens):
+        return np.zeros(0)
     fitted, before = tokens / max(tokens.sum(), 1e-300), np.inf
     for _ in range(rounds):
         off = 0.0
