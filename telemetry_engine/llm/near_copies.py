@@ -34,7 +34,9 @@ from telemetry_engine.llm.words import mix, shingle_sets, text_blocks
 PERCENT = 80
 # A shingle is common if this many documents share it within a stretch of so many shingles.
 COMMON_DOCUMENTS = 3
-STRETCH_SHINGLES = 4_000_000
+STRETCH_SHINGLES = 2_000_000
+# They are counted in so many slices by value, so that only one slice at a time is copied and sorted.
+SLICES = 16
 SMALL_REGION = 6
 # Large regions get so many new pivots at a time, while they have more open pairs than this for each member.
 NEW_PIVOTS = 8
@@ -58,10 +60,15 @@ def window_size(n: int, percent: int = PERCENT) -> int:
 def _described(rows: DataFrame) -> DataFrame:
     """For each document its number of shingles, a fingerprint and a parity sketch of its set; and, in rows of their own, common shingles."""
     names = ["id", "n", "fingerprint", "parity", "common"]
+    bounds = np.arange(SLICES, dtype=np.uint64) * np.uint64(2**64 // SLICES)
 
     def common(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True)
-        values = pa.array(values[counts >= COMMON_DOCUMENTS].view(np.int64))
+        cuts = [np.append(np.searchsorted(own, bounds), len(own)) for own in sets]
+        found = []
+        for i in range(SLICES):
+            values, counts = np.unique(np.concatenate([own[cut[i] : cut[i + 1]] for own, cut in zip(sets, cuts, strict=True)]), return_counts=True)
+            found.append(values[counts >= COMMON_DOCUMENTS])
+        values = pa.array(np.concatenate(found).view(np.int64))
         empty = [pa.nulls(len(values), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays([*empty, values], names)
 

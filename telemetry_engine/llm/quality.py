@@ -56,16 +56,33 @@ def descriptions(column: pa.Array) -> np.ndarray:
     return result
 
 
+class Described:
+    """Descriptions of many documents with only their weights above 0, read as whole matrices in blocks."""
+
+    def __init__(self, terms: pa.ListArray, weights: pa.ListArray):
+        self.cuts = np.concatenate(([0], np.cumsum(terms.value_lengths().to_numpy())))
+        self.terms, self.values = terms.flatten().to_numpy(), weights.flatten().to_numpy()
+
+    def __len__(self) -> int:
+        return len(self.cuts) - 1
+
+    def blocks(self):
+        for start in range(0, len(self), BLOCK_ROWS):
+            cuts = self.cuts[start : start + BLOCK_ROWS + 1]
+            block = np.zeros((len(cuts) - 1, TERMS), dtype=np.float32)
+            block[np.repeat(np.arange(len(block)), np.diff(cuts)), self.terms[cuts[0] : cuts[-1]]] = self.values[cuts[0] : cuts[-1]]
+            yield block
+
+
 class LatentSpace:
     """Weights of terms and the directions in which labelled documents differ most."""
 
-    def __init__(self, labelled: np.ndarray, labels: np.ndarray):
-        present = (labelled > 0).mean(axis=0)
+    def __init__(self, labelled: Described, labels: np.ndarray):
+        present = np.bincount(labelled.terms, minlength=TERMS) / len(labelled)
         self.weights = (np.log((1 + len(labelled)) / (1 + len(labelled) * present)) + 0.3).astype(np.float32)
         self.weights[-1] = 0.3
-        weighted = labelled * self.weights
-        self.directions = _leading_directions(weighted, DIMENSIONS)
-        self.vectors, self.labels = self.project(labelled), labels.astype(np.float32)
+        self.directions = _leading_directions(labelled, self.weights, DIMENSIONS)
+        self.vectors, self.labels = np.concatenate([self.project(block) for block in labelled.blocks()]), labels.astype(np.float32)
 
     def project(self, described: np.ndarray) -> np.ndarray:
         vectors = (described * self.weights) @ self.directions
@@ -83,12 +100,12 @@ class LatentSpace:
         return np.clip(scores, 0, 1)
 
 
-def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
-    """The first right singular vectors, by subspace iteration from a fixed start."""
-    start = np.random.default_rng(0).normal(size=(matrix.shape[1], min(count + 8, min(matrix.shape)))).astype(np.float32)
+def _leading_directions(labelled: Described, weights: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors of the weighted descriptions, by subspace iteration from a fixed start."""
+    start = np.random.default_rng(0).normal(size=(TERMS, min(count + 8, len(labelled), TERMS))).astype(np.float32)
     for _ in range(4):
-        start, _ = np.linalg.qr(matrix.T @ (matrix @ start))
-    _, _, turn = np.linalg.svd(matrix @ start, full_matrices=False)
+        start, _ = np.linalg.qr(sum((block * weights).T @ ((block * weights) @ start) for block in labelled.blocks()))
+    _, _, turn = np.linalg.svd(np.concatenate([(block * weights) @ start for block in labelled.blocks()]), full_matrices=False)
     return (start @ turn.T)[:, :count].astype(np.float32)
 
 
@@ -115,10 +132,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, key: st
     found = rows.mapInArrow(describe, "id string, label int, terms array<smallint>, weights array<float>").toArrow().sort_by("id")
     if not found.num_rows:
         return None
-    described = np.zeros((found.num_rows, TERMS), dtype=np.float32)
-    terms, weights = found["terms"].combine_chunks(), found["weights"].combine_chunks()
-    at = np.repeat(np.arange(found.num_rows), terms.value_lengths().to_numpy())
-    described[at, terms.flatten().to_numpy()] = weights.flatten().to_numpy()
+    described = Described(found["terms"].combine_chunks(), found["weights"].combine_chunks())
     return LatentSpace(described, found["label"].to_numpy())
 
 
