@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go
 on, with the columns they came with; the last one returns each document's
 place in the training sequences. ``run`` stores the documents between stages.
+
+Null texts count as empty ones and may have any other column null, repeated
+rows are copies of one document, an empty table gives an empty result, and
+columns beyond those of ``documents`` go along unchanged.
 """
 
 from __future__ import annotations
@@ -41,10 +45,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample and repeat documents so that small sources, languages and topics weigh more."""
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of("text")}
-    mixed = mixing.mix_documents(docs, columns).where("copies != 1").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    # Longer than any column's name, so that it can't be one of them.
+    times = "copies".ljust(1 + max(map(len, docs.columns)), "_")
+    mixed = mixing.mix_documents(docs, columns).where("copies != 1").groupBy("doc_id").agg(F.max("copies").cast("int").alias(times))
     mixed = stored(mixed, "pipeline-copies")
-    repeated = with_keys(docs, mixed.where("copies > 1"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
-    return without_keys(docs, mixed.where("copies = 0"), "doc_id").unionAll(repeated.select(*docs.columns))
+    repeated = with_keys(docs, mixed.where(f"{times} > 1"), "doc_id").withColumn(times, F.explode(F.sequence(F.lit(2), times)))
+    return without_keys(docs, mixed.where(f"{times} = 0"), "doc_id").unionAll(repeated.select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
