@@ -87,4 +87,4 @@ def main(argv: list[str] | None = None) -> None:
             trigger = {"availableNow": True} if args.once else {"processingTime": "1 second"}
             return ingest_topic(messages, args.bronze, args.checkpoint, args.max_records, trigger)
 
-        run_until_landed(start(), restart=start, max_restarts=1_000_000)
+        run_until_landed(start(), restart=start, max_restarts=100, pause_seconds=1.0)

@@ -92,19 +92,26 @@ def bronze_compaction(spark: SparkSession, root: str, target_file_bytes: int = T
     return spark.read.parquet(out)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Name the Parquet files at ``path`` as an external catalog table, in place of an earlier one.
+
+    Dropping an external table never touches its files. A managed table of
+    that name owns its files, so it is refused instead of dropped.
+    """
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def register_silver_and_gold(spark: SparkSession, silver_path: str, table: str = "silver_telemetry",
                              view: str = "gold_fatigue_analysis") -> None:
-    """Expose Silver as a named (external) catalog table and Gold as a named view over it.
+    """Expose Silver as a named (external) catalog table and Gold as a view over it for this session.
 
-    Registering again replaces both and picks up the current Silver files;
-    dropping the external table never touches its files. A managed table of
-    that name owns its files, so it is refused instead of dropped.
+    Registering again replaces both and picks up the current Silver files.
     """
-    spark.catalog.dropTempView(table)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        raise ValueError(f"{table} is a managed table; choose another name")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=silver_path, source="parquet")
+    register_table(spark, table, silver_path)
     register_gold_view(spark, view, table)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,3 +25,13 @@ def read_silver(spark: SparkSession, path: str, name: str | None = None) -> Data
     if name:
         df.createOrReplaceTempView(name)
     return df
+
+
+def read_if_written(spark: SparkSession, schema: StructType | str, read: Callable[[], DataFrame]) -> DataFrame:
+    """What ``read`` returns, or no rows if its folder was never written."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
