@@ -198,3 +198,36 @@ def moving_average(df: DataFrame, value: str, rows: int, order: list[Column], or
     total = F.coalesce(F.col("_ma_sum"), F.lit(0.0)) + F.aggregate(extra, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     count = F.col("_ma_cnt") + F.size(F.filter(extra, lambda x: x.isNotNull()))
     return joined.withColumn(out, F.when(count > 0, total / count)).drop("_before", "_rn", "_ma_sum", "_ma_cnt")
+
+
+def nearest_known(df: DataFrame, order_cols: list[str], known: Column, values: list[str]) -> DataFrame:
+    """Add ``_earlier`` and ``_later``: structs of ``values`` from the nearest rows before and after, in the whole
+    series, for which ``known`` holds (null if there is none).
+
+    ``df`` carries the bucket keys, and ``order_cols``, none of them null, are a
+    total order within a series. Inside a bucket a window finds the rows; what
+    lies in other buckets comes from a table of each bucket's first and last one.
+    """
+    forward, backward = [F.col(c).asc() for c in order_cols], [F.col(c).desc() for c in order_cols]
+    point = F.when(known, F.struct(*order_cols, *[F.col(v).alias(f"_{v}") for v in values]))
+    before = (Window.unboundedPreceding, -1)
+    rows = (
+        df.withColumn("_point", point)
+        .withColumn("_near_before", F.last("_point", ignorenulls=True).over(bucket_window(forward).rowsBetween(*before)))
+        .withColumn("_near_after", F.last("_point", ignorenulls=True).over(bucket_window(backward).rowsBetween(*before)))
+    )
+    edges = df.groupBy(*BUCKET_KEYS).agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    series = Window.partitionBy(*SERIES_KEYS)
+    edges = edges.select(
+        *BUCKET_KEYS,
+        F.last("_last", ignorenulls=True).over(series.orderBy(*BUCKET_ORDER).rowsBetween(*before)).alias("_far_before"),
+        F.last("_first", ignorenulls=True).over(series.orderBy(*[F.desc(c) for c in BUCKET_ORDER]).rowsBetween(*before)).alias("_far_after"),
+    )
+    joined = rows.join(edges, BUCKET_KEYS, "left")
+
+    def picked(near: str, far: str) -> Column:
+        found = F.coalesce(near, far)
+        return F.when(found.isNotNull(), F.struct(*[found[f"_{v}"].alias(v) for v in values]))
+
+    joined = joined.withColumn("_earlier", picked("_near_before", "_far_before")).withColumn("_later", picked("_near_after", "_far_after"))
+    return joined.drop("_point", "_near_before", "_near_after", "_far_before", "_far_after")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetry_engine.operators import topic as topic_ops
+from telemetry_engine.operators.quality import refine
 from telemetry_engine.plans.common import prepare
+from telemetry_engine.schemas import SILVER_COLUMNS
+from telemetry_engine.session import scratch_path
 from telemetry_engine.sources.tables import read_table
 
 TOPIC = "sensor_readings"
@@ -95,7 +99,33 @@ def consumer_lag(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFram
 
 
 def quarantine_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return topic_ops.quarantine_raw(messages(spark, root))
+    """Append bad messages, with their original bytes and the reason, to a quarantine store; return its rows."""
+    path = f"{scratch_path(spark, 'raw-quarantine')}/raw_quarantine"
+    topic_ops.quarantine_raw(messages(spark, root)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def replay_quarantined(spark: SparkSession, quarantine_path: str, silver_path: str, dim: DataFrame) -> None:
+    """Read quarantined messages without a heart rate or event id again, taking quoted numbers, and add to Silver what it lacks.
+
+    Added rows have ``recovered`` true. The quarantine store stays as it is,
+    and as only event ids that Silver lacks are added, a second replay, also
+    after one that failed, adds nothing twice.
+    """
+    rejects = spark.read.parquet(quarantine_path).filter(F.col("reason") == "missing_field")
+    known = spark.read.parquet(silver_path).select("event_uuid")
+    found = refine(topic_ops.decode_quoted_numbers(rejects), dim).join(known, "event_uuid", "left_anti")
+    found.select(*SILVER_COLUMNS, F.lit(True).alias("recovered")).write.mode("append").parquet(silver_path)
+
+
+def replay_quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Silver of the topic with the messages whose heart rate came as quoted text."""
+    base, dim = scratch_path(spark, "replay"), read_table(spark, root, "athletes")
+    topic_ops.quarantine_raw(messages(spark, root)).write.parquet(f"{base}/raw_quarantine")
+    silver = refine(topic_ops.decode_messages(messages(spark, root)), dim)
+    silver.withColumn("recovered", F.lit(False)).write.parquet(f"{base}/silver")
+    replay_quarantined(spark, f"{base}/raw_quarantine", f"{base}/silver", dim)
+    return spark.read.parquet(f"{base}/silver")
 
 
 def publish_readings_to_topic(spark: SparkSession, root: str) -> DataFrame:
