@@ -48,6 +48,8 @@ FIRST_REGIONS = 16
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
 PARITY_BITS = 2048
+# So many documents are sketched at a time: a sketch is wide, however short its text.
+BLOCK_ROWS = 1024
 # Sketches fold to fewer bits where many pairs are looked at.
 FOLDED_WORDS = 8
 
@@ -73,8 +75,10 @@ def _described(rows: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*empty, values], names)
 
     def describe(batches):
+        # A worker that ran other tasks before may still hold their memory.
+        pa.default_memory_pool().release_unused()
         kept, size = [], 0
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, rows=BLOCK_ROWS):
             counts, prints, parities = [], [], np.zeros((block.num_rows, PARITY_BITS), dtype=np.uint8)
             for i, own in enumerate(shingle_sets(block.column("text"))):
                 counts.append(len(own))
@@ -199,9 +203,17 @@ def _folded(parity: str) -> Column:
     return F.array(*words)
 
 
+def _ids_of(pairs: DataFrame) -> DataFrame:
+    return stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "near-ids")
+
+
 def _compared(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be linked, with their exact distances."""
-    own = documents.select("id", "n", "parity")
+    own = documents.select("id", "n", "folded")
+    both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
+    pairs = stored(both.where(_may_link("a", "b", percent, FOLDED_WORDS)).select("a", "b"), "near-pairs")
+    # Only the documents of pairs that are left show their whole sketches.
+    own = with_keys(documents.select("id", "n", "parity"), _ids_of(pairs), "id")
     both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
     pairs = stored(both.where(_may_link("a", "b", percent, PARITY_BITS // 64)).select("a", "b"), "near-pairs")
 
@@ -212,8 +224,7 @@ def _compared(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent:
             values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays([block.column("id"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))], ["id", "shingles"])
 
-    ids = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "near-ids")
-    shingles = with_keys(rows, ids, "id").select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
+    shingles = with_keys(rows, _ids_of(pairs), "id").select("id", "text").mapInArrow(sets, "id long, shingles array<long>")
     shingles = stored(shingles, "near-shingles")
 
     joined = pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
@@ -293,7 +304,8 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
     groups = stored(groups, "near-groups")
     whole = whole.join(groups.drop("copies"), same, "left").withColumn("kept", F.coalesce("kept", "id"))
     whole = stored(whole, "near-documents")
-    chosen = whole.where("id = kept").dropDuplicates(["id"])
+    chosen = whole.where("id = kept").dropDuplicates(["id"]).select("id", "n", "parity", _folded("parity").alias("folded"))
+    chosen = stored(chosen, "near-chosen")
 
     met = stored(_candidates(_windows(rows, described, groups, percent), percent), "near-met")
     pairs = stored(met.where("a != b").select(*_ordered(F.col("a"), F.col("b"))).distinct(), "near-candidates")
@@ -317,7 +329,7 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
         first = regions.select("region", F.col("b").alias("id"), *_ordered(F.col("a"), F.col("b")))
         first = first.join(compared.select("a", "b", "distance"), ["a", "b"], "left").select("region", "id", "distance")
         still = members.join(_open_pairs(members), "region", "left_semi").join(first, ["region", "id"])
-        still = stored(still.join(chosen.select("id", "n", _folded("parity").alias("parity")), "id"), "near-regions")
+        still = stored(still.join(chosen.select("id", "n", F.col("folded").alias("parity")), "id"), "near-regions")
         again = stored(_joined_regions(still, percent).distinct().join(pairs, ["a", "b"], "left_anti"), "near-again")
         links = links.unionByName(_compared(again, rows, chosen, percent).where("linked").select("a", "b"))
         components = stored(connected_components(links), "near-components")
