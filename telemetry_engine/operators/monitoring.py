@@ -127,13 +127,12 @@ def approx_active_sensors(clean: DataFrame, lg_k: int = 14) -> DataFrame:
     return clean.agg(approx_distinct("athlete_id", lg_k).cast("bigint").alias("approx_unique_athletes"))
 
 
-def sample_points(silver: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+def sample_points(silver: DataFrame, fraction: float = 0.01, seed: int = 0, identity: tuple[str, ...] = ("event_uuid", "copy")) -> DataFrame:
     """A repeatable Bernoulli sample of Silver speed and heart-rate points.
 
     Each row is kept when a hash of the seed and the row's identity falls below
     ``fraction``: the same seed gives the same sample however the data is
-    partitioned or recomputed.
+    partitioned or recomputed. ``identity`` tells all rows apart, also equal ones.
     """
-    h = F.xxhash64(F.lit(seed), "event_uuid", "athlete_id", "name", "country", "team")
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    u = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 53)).cast("double") / float(1 << 53)
     return silver.filter(u < F.lit(fraction)).select("name", "speed", "heart_rate")

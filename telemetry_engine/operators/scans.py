@@ -34,58 +34,40 @@ from telemetry_engine.operators.series import BUCKET_KEYS, BUCKET_ORDER, SERIES_
 # them means executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each recurrence is three small pieces of arithmetic: how one step changes a
-# bucket summary, how a bucket summary advances the state carried from bucket
-# to bucket, and how one step changes the carried state inside a bucket.
-# ``_scan`` streams sorted Arrow batches through them row by row, so Python
-# holds one bucket's running values at a time.
+# Each recurrence describes a run of steps by a few numbers, its summary, and
+# says how one step looks, how two runs that follow each other make one, and
+# what a run does to the carried state. All three work on whole numpy arrays.
 
 
 class ExponentialSmoothing:
-    """s <- s + alpha * (x - s), starting at the first value; a null x leaves s.
+    """s <- s + alpha * (x - s), starting at the first value; a missing x leaves s. NaN stands for no state.
 
-    Summary of a run of steps: (m, a, b, first): m values were seen; from a
-    known state s the run ends at a * s + b; from no state it ends at ``first``.
+    Summary of a run: (m, a, b, first): m values were seen; from a known state s
+    the run ends at a * s + b; from no state it ends at ``first``.
     """
 
-    summary_schema = "m long, a double, b double, first double"
+    summary_schema = "m double, a double, b double, first double"
 
     def __init__(self, alpha: float, initial: float | None = None):
-        self.alpha, self.initial = alpha, initial
+        self.alpha, self.initial = alpha, math.nan if initial is None else initial
 
-    def empty(self):
-        return [0, 1.0, 0.0, math.nan]
+    def steps(self, x: np.ndarray) -> list[np.ndarray]:
+        seen = ~np.isnan(x)
+        return [seen.astype(float), np.where(seen, 1 - self.alpha, 1.0), np.where(seen, self.alpha * x, 0.0), x]
 
-    def add(self, acc, x):
-        if x != x:  # NaN stands for a missing value here
-            return acc
-        m, a, b, first = acc
-        k = 1.0 - self.alpha
-        first = x if m == 0 else first + self.alpha * (x - first)
-        return [m + 1, a * k, b * k + self.alpha * x, first]
+    def join(self, one, two) -> list[np.ndarray]:
+        (m, a, b, first), (n, c, d, second) = one, two
+        return [m + n, a * c, b * c + d, np.where(m > 0, np.where(n > 0, first * c + d, first), second)]
 
-    def start(self):
-        return self.initial
-
-    def entering(self, state):
-        return math.nan if state is None else state
-
-    def advance(self, state, summary):
-        m, a, b, first = summary
-        if m > 0:
-            state = first if state is None else a * state + b
-        return state
-
-    def step(self, state, x):
-        if x == x:
-            state = x if state != state else state + self.alpha * (x - state)
-        return state
+    def apply(self, run, state: np.ndarray) -> np.ndarray:
+        m, a, b, first = run
+        return np.where(m > 0, np.where(np.isnan(state), first, a * state + b), state)
 
 
 class ClampedSum:
-    """v <- min(high, max(low, v + d)) from ``initial``; a null d leaves v.
+    """v <- min(high, max(low, v + d)) from ``initial``; a missing d leaves v.
 
-    Summary of a run of steps: v_out = min(H, max(L, v_in + c)).
+    Summary of a run of steps: v_out = min(hi, max(lo, v_in + c)).
     """
 
     summary_schema = "c double, lo double, hi double"
@@ -93,33 +75,41 @@ class ClampedSum:
     def __init__(self, low: float, high: float, initial: float):
         self.low, self.high, self.initial = low, high, initial
 
-    def empty(self):
-        return [0.0, -math.inf, math.inf]
+    def steps(self, d: np.ndarray) -> list[np.ndarray]:
+        seen = ~np.isnan(d)
+        return [np.where(seen, d, 0.0), np.where(seen, self.low, -np.inf), np.where(seen, self.high, np.inf)]
 
-    def add(self, acc, d):
-        if d != d:
-            return acc
-        c, lo, hi = acc
-        return [c + d, min(self.high, max(self.low, lo + d)), min(self.high, max(self.low, hi + d))]
+    def join(self, one, two) -> list[np.ndarray]:
+        (c, lo, hi), (d, low, high) = one, two
+        return [c + d, np.minimum(high, np.maximum(low, lo + d)), np.minimum(high, np.maximum(low, hi + d))]
 
-    def start(self):
-        return self.initial
+    def apply(self, run, state: np.ndarray) -> np.ndarray:
+        c, lo, hi = run
+        return np.minimum(hi, np.maximum(lo, state + c))
 
-    def entering(self, state):
-        return state
 
-    def advance(self, state, summary):
-        c, lo, hi = summary
-        return min(hi, max(lo, state + c))
+def _group_starts(pdf: pd.DataFrame, keys: list[str], before: tuple | None) -> tuple[np.ndarray, bool, tuple]:
+    """For each row, where its group of equal keys starts; whether the first group goes on from ``before``; the last key."""
+    new = np.zeros(len(pdf), dtype=bool)
+    for key in keys:
+        values = pdf[key].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    first, last = (tuple(pdf[key].iloc[i] for key in keys) for i in (0, -1))
+    return np.maximum.accumulate(np.where(new, np.arange(len(pdf)), 0)), first == before, last
 
-    def step(self, state, d):
-        if d == d:
-            state = min(self.high, max(self.low, state + d))
-        return state
 
-
-def _key_rows(pdf: pd.DataFrame, keys: list[str]) -> list[tuple]:
-    return list(zip(*[pdf[k].tolist() for k in keys]))
+def _runs_so_far(rec, runs: list[np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+    """For each row, the summary of its group up to it: runs are joined over distances that double each time."""
+    at, distance = np.arange(len(starts)), 1
+    while True:
+        later = np.flatnonzero(at - distance >= starts)
+        if not len(later):
+            return runs
+        joined = rec.join([r[later - distance] for r in runs], [r[later] for r in runs])
+        runs = [r.copy() for r in runs]
+        for run, values in zip(runs, joined, strict=True):
+            run[later] = values
+        distance *= 2
 
 
 def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> DataFrame:
@@ -134,40 +124,47 @@ def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> Da
     key_fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in part)
     summary_cols = [x.split()[0] for x in rec.summary_schema.split(",")]
 
+    def numbers(column: pd.Series) -> np.ndarray:
+        return column.astype("float64").to_numpy(na_value=np.nan)
+
     def summarize_partition(batches):
-        current, acc = None, None
+        last, open_run = None, None
         for pdf in batches:
-            rows = []
-            values = pdf[value].astype("float64").fillna(np.nan).tolist()
-            for key, x in zip(_key_rows(pdf, part), values):
-                if key != current:
-                    if current is not None:
-                        rows.append((*current, *acc))
-                    current, acc = key, rec.empty()
-                acc = rec.add(acc, x)
-            if rows:
-                yield pd.DataFrame(rows, columns=part + summary_cols)
-        if current is not None:
-            yield pd.DataFrame([(*current, *acc)], columns=part + summary_cols)
+            if not len(pdf):
+                continue
+            before = last
+            starts, goes_on, last = _group_starts(pdf, part, before)
+            runs = _runs_so_far(rec, rec.steps(numbers(pdf[value])), starts)
+            if goes_on:
+                first = np.flatnonzero(starts == 0)
+                joined = rec.join([np.full(len(first), x) for x in open_run], [r[first] for r in runs])
+                runs = [np.concatenate((j, r[len(first):])) for j, r in zip(joined, runs, strict=True)]
+            elif before is not None:
+                yield pd.DataFrame([(*before, *open_run)], columns=part + summary_cols)
+            ends = np.flatnonzero(np.diff(starts))
+            done = pdf[part].iloc[ends].reset_index(drop=True)
+            yield done.assign(**{c: r[ends] for c, r in zip(summary_cols, runs, strict=True)})
+            open_run = [r[-1] for r in runs]
+        if last is not None:
+            yield pd.DataFrame([(*last, *open_run)], columns=part + summary_cols)
 
     summaries = ordered.mapInPandas(summarize_partition, f"{key_fields}, {rec.summary_schema}")
 
     def fold_partition(batches):
-        # Bucket summaries arrive sorted by series, then bucket; the fold
-        # restarts at every new series.
-        current, state = None, None
+        # Bucket summaries arrive sorted by series, then bucket; the state
+        # starts anew at every series.
+        last, state = None, rec.initial
         for pdf in batches:
-            entering = []
-            series = _key_rows(pdf, SERIES_KEYS)
-            rows = pdf[summary_cols].itertuples(index=False, name=None)
-            for key, summary in zip(series, rows):
-                if key != current:
-                    current, state = key, rec.start()
-                entering.append(rec.entering(state))
-                state = rec.advance(state, summary)
-            res = pdf[part].copy()
-            res["_entering"] = np.array(entering, dtype="float64")
-            yield res
+            if not len(pdf):
+                continue
+            starts, goes_on, last = _group_starts(pdf, SERIES_KEYS, last)
+            initial = np.full(len(pdf), float(rec.initial))
+            if goes_on:
+                initial[starts == 0] = state
+            after = rec.apply(_runs_so_far(rec, [numbers(pdf[c]) for c in summary_cols], starts), initial)
+            entering = np.where(starts == np.arange(len(pdf)), initial, np.concatenate(([np.nan], after[:-1])))
+            state = after[-1]
+            yield pdf[part].assign(_entering=entering)
 
     entering = (
         summaries.repartition(*SERIES_KEYS)
@@ -179,18 +176,17 @@ def _scan(df: DataFrame, order_cols: list[str], value: str, out: str, rec) -> Da
     out_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields)
 
     def replay_partition(batches):
-        current, state = None, None
+        last, state = None, math.nan
         for pdf in batches:
-            values = pdf[value].astype("float64").fillna(np.nan).tolist()
-            starts = pdf["_entering"].astype("float64").fillna(np.nan).tolist()
-            result = []
-            for key, x, s_in in zip(_key_rows(pdf, part), values, starts):
-                if key != current:
-                    current, state = key, s_in
-                state = rec.step(state, x)
-                result.append(state)
-            pdf[out] = np.array(result, dtype="float64")
-            yield pdf
+            if not len(pdf):
+                continue
+            starts, goes_on, last = _group_starts(pdf, part, last)
+            initial = numbers(pdf["_entering"]).copy()
+            if goes_on:
+                initial[starts == 0] = state
+            result = rec.apply(_runs_so_far(rec, rec.steps(numbers(pdf[value])), starts), initial)
+            state = result[-1]
+            yield pdf.assign(**{out: result})
 
     return joined.mapInPandas(replay_partition, f"{out_fields}, {out} double").drop("_entering")
 
@@ -216,8 +212,8 @@ def clamped_running_sum(df: DataFrame, order_cols: list[str], delta: str, out: s
     return _scan(df, order_cols, delta, out, ClampedSum(low, high, initial))
 
 
-def running_sum(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
-    """Add ``out``: per series, the sum of ``value`` (null as 0) up to and including each row.
+def running_sums(df: DataFrame, order: list, sums: dict[str, str]) -> DataFrame:
+    """Add for each ``out: value`` of ``sums``, per series, the sum of ``value`` (null as 0) up to and including each row.
 
     Bucket totals are summed over earlier buckets with a window over the
     bucket table, then added to a running sum inside each bucket.
@@ -225,19 +221,15 @@ def running_sum(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
     from pyspark.sql.window import Window
 
     part = list(BUCKET_KEYS)
-    v = F.coalesce(F.col(value), F.lit(0.0))
-    totals = df.groupBy(*part).agg(F.sum(v).alias("_bucket_total"))
-    before = totals.select(
-        *part,
-        F.coalesce(
-            F.sum("_bucket_total").over(
-                Window.partitionBy(*SERIES_KEYS).orderBy(*BUCKET_ORDER)
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ).alias("_before"),
-    )
+    values = {out: F.coalesce(F.col(value), F.lit(0.0)) for out, value in sums.items()}
+    totals = df.groupBy(*part).agg(*[F.sum(v).alias(f"_total_{out}") for out, v in values.items()])
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy(*BUCKET_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*part, *[F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0.0)).alias(f"_before_{out}") for out in sums])
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    inside = df.withColumn(out, F.sum(v).over(w))
-    joined = inside.join(before, part, "left")
-    return joined.withColumn(out, F.col(out) + F.col("_before")).drop("_before")
+    joined = df.withColumns({out: F.sum(v).over(w) for out, v in values.items()}).join(before, part, "left")
+    return joined.withColumns({out: F.col(out) + F.col(f"_before_{out}") for out in sums}).drop(*[f"_before_{out}" for out in sums])
+
+
+def running_sum(df: DataFrame, order: list, value: str, out: str) -> DataFrame:
+    """Add ``out``: per series, the sum of ``value`` (null as 0) up to and including each row."""
+    return running_sums(df, order, {out: value})

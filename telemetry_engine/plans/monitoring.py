@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from telemetry_engine.operators import athletes as athlete_ops
 from telemetry_engine.operators import monitoring as mon
 from telemetry_engine.operators import reports
-from telemetry_engine.operators.quality import clean_readings
+from telemetry_engine.operators.quality import clean_readings, enrich
 from telemetry_engine.plans import common
 from telemetry_engine.plans.refine import CLEAN_SQL, SILVER_SQL, STRICT_TIME_SQL
 
@@ -221,7 +222,15 @@ def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_speed_hr_points(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    return mon.sample_points(common.silver(spark, root), fraction, seed)
+    """A repeatable sample of Silver points, in which every Silver row is drawn for itself.
+
+    An athlete listed k times makes k Silver rows of a reading. The list's rows
+    are numbered per athlete, so that these can be told apart even if equal.
+    """
+    dim = common.athletes(spark, root)
+    numbered = dim.withColumn("copy", F.row_number().over(Window.partitionBy("athlete_id").orderBy("name", "country", "team")))
+    silver = enrich(clean_readings(common.bronze(spark, root)), numbered.select("athlete_id", "name", "copy"))
+    return mon.sample_points(silver, fraction, seed)
 
 
 def approx_duplicate_ratio(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:

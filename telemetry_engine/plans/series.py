@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_engine.functions.time import strict_event_time
-from telemetry_engine.operators.scans import clamped_running_sum, exponential_smoothing, running_sum
+from telemetry_engine.operators.scans import clamped_running_sum, exponential_smoothing, running_sums
 from telemetry_engine.operators.series import BUCKET_KEYS, add_buckets, previous_row
 from telemetry_engine.plans import common
 from telemetry_engine.plans.refine import CLEAN_SQL, STRICT_TIME_SQL
@@ -124,8 +124,7 @@ def integrate_track(spark: SparkSession, root: str, origin: tuple[float, float]
         "athlete_id", "event_uuid", "event_time", *BUCKET_KEYS,
         F.col("speed").alias("north"), F.lit(0.0).alias("east"),
     )
-    out = running_sum(rows, _order(), "north", "_north_sum")
-    out = running_sum(out, _order(), "east", "_east_sum")
+    out = running_sums(rows, _order(), {"_north_sum": "north", "_east_sum": "east"})
     return out.select(
         "event_uuid", "athlete_id",
         (F.lit(origin[0]) + F.lit(scale) * F.col("_north_sum")).alias("lat"),
