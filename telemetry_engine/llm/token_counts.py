@@ -1,8 +1,8 @@
 """Exact token counts of texts by a two-tier lookup, without shuffling any text or piece of text.
 
 Texts are cut in front of each run of white space, where byte-level tokenizers
-cut too. The first tier is a table of the corpus's frequent pieces and their
-numbers of tokens, counted over all texts and broadcast in compact form. The
+cut too. The first tier is a table of frequent pieces and their numbers of
+tokens, made from a bounded sample of texts and broadcast in compact form. The
 second is each worker's own cache: a piece that the table lacks is encoded
 once per worker.
 """
@@ -15,47 +15,43 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm.pieces import PieceEncoder, worker_encoder
+from telemetry_engine.llm.pieces import worker_encoder
 from telemetry_engine.llm.words import hash_spans, text_blocks
 
-# A piece is frequent if it makes up this share of a block of text, so a block has 50,000 at most.
-FREQUENT_SHARE = 2e-5
-FREQUENT_PIECES = 65_536
+# The table is made from about so many texts, drawn from all; longer ones than this many bytes are not drawn.
+SAMPLED_TEXTS = 8192
+SAMPLED_BYTES = 1 << 16
+# So many pieces of each block of texts may enter the table, none longer than this many bytes.
+BLOCK_PIECES = 8192
+PIECE_BYTES = 32
 
 
 def frequent_pieces(texts: DataFrame, tokenizer_json: str, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and token numbers of the most frequent pieces: ``FREQUENT_PIECES`` at most."""
+    """Hashes, in order, and token numbers of pieces that repeat in a sample of the texts.
 
-    def count(batches):
+    The sample only decides which pieces need no encoding later, so counts are
+    exact whatever it holds. Its size, and that of the table, stay bounded.
+    """
+    chance = SAMPLED_TEXTS / max(texts.count(), 1)
+    drawn = texts.select(text).where(F.octet_length(text) <= SAMPLED_BYTES)
+
+    def measure(batches):
         encoder = worker_encoder(tokenizer_json, spaced=True)
         for block in text_blocks(batches, text):
             data, starts, ends, _ = encoder.spans(block.column(text))
+            short = ends - starts <= PIECE_BYTES
+            starts, ends = starts[short], ends[short]
             hashes, first, counts = np.unique(hash_spans(data, starts, ends), return_index=True, return_counts=True)
-            often = np.flatnonzero(counts >= max(2, FREQUENT_SHARE * len(starts)))
-            raw = data.tobytes()
-            pieces = [raw[starts[i] : ends[i]] for i in first[often]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[often].view(np.int64)), pa.array(pieces, pa.binary()), pa.array(counts[often])],
-                ["hash", "piece", "n"],
-            )
+            often = np.argsort(-counts, kind="stable")[:BLOCK_PIECES]
+            often = often[counts[often] > 1]
+            _, sizes = encoder.look_up(data, starts[first[often]], ends[first[often]], hashes[often])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(sizes, pa.int32())], ["hash", "size"])
 
-    counted = texts.select(text).mapInArrow(count, "hash long, piece binary, n long")
-    top = (
-        counted.groupBy("hash")
-        .agg(F.sum("n").alias("n"), F.min("piece").alias("piece"))
-        .orderBy(F.desc("n"), "hash")
-        .limit(FREQUENT_PIECES)
-        .collect()
-    )
-    encoder = PieceEncoder(tokenizer_json, spaced=True)
-    lengths = {}
-    for row in top:
-        piece = bytes(row.piece).decode()
-        if piece[-1].isascii() or not piece[-1].isspace():
-            lengths[row.hash] = len(encoder.encode(piece))
-    hashes = np.array(list(lengths), dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.array(list(lengths.values()), dtype=np.int32)[order]
+    drawn = drawn if chance >= 1 else drawn.sample(chance, seed=1)
+    found = drawn.mapInArrow(measure, "hash long, size int").toArrow()
+    hashes, first = np.unique(found["hash"].to_numpy().view(np.uint64), return_index=True)
+    sizes = found["size"].to_numpy()[first]
+    return hashes[sizes >= 0], sizes[sizes >= 0]
 
 
 def count_tokens(
