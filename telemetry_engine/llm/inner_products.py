@@ -39,18 +39,20 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _in_blocks(rows: DataFrame, width: int, name: str) -> DataFrame:
-    """Rows as blocks of ids and matrices, in the order of each partition."""
+    """Rows as blocks of ids and matrices, in the order of each partition, and the length of each block's longest vector."""
 
     def pack(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(start, BLOCK_ROWS)
                 ids = part.column("id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+                matrix = _matrix(part.column("vector"), width)
+                longest = pa.array([np.linalg.norm(matrix, axis=1).max(initial=0)], pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes()], pa.binary()) for x in (ids, _matrix(part.column("vector"), width))], [f"{name}_ids", f"{name}_matrix"]
+                    [*(pa.array([x.tobytes()], pa.binary()) for x in (ids, matrix)), longest], [f"{name}_ids", f"{name}_matrix", f"{name}_longest"]
                 )
 
-    return rows.select("id", "vector").mapInArrow(pack, f"{name}_ids binary, {name}_matrix binary")
+    return rows.select("id", "vector").mapInArrow(pack, f"{name}_ids binary, {name}_matrix binary, {name}_longest double")
 
 
 def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -89,19 +91,26 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int, key: str = "ve
         for batch in batches:
             for own, matrix in zip(batch.column(0), batch.column(1), strict=True):
                 queries = np.frombuffer(own.as_py(), dtype=np.int64)
-                scores = np.frombuffer(matrix.as_py()).reshape(len(queries), -1) @ head.T
+                vectors = np.frombuffer(matrix.as_py()).reshape(len(queries), -1)
+                scores = vectors @ head.T
                 scores[queries[:, None] == ids[None, :]] = -np.inf
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
+                lengths = np.linalg.norm(vectors, axis=1)
+                needed = np.divide(least - 2 * _SLACK, lengths, out=np.full(len(queries), -np.inf), where=lengths > 0).min(initial=np.inf)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x], pa.binary()) for x in (own.as_py(), matrix.as_py(), least.tobytes())], ["query_ids", "query_matrix", "least"]
+                    [*(pa.array([x], pa.binary()) for x in (own.as_py(), matrix.as_py(), least.tobytes())), pa.array([needed], pa.float64())],
+                    ["query_ids", "query_matrix", "least", "needed"],
                 )
 
     blocks = -(-count // BLOCK_ROWS) or 1
     queries = _in_blocks(vectors.where("wanted").dropDuplicates(["id"]).repartition(max(1, blocks // 16)), width, "query").mapInArrow(
-        thresholds, "query_ids binary, query_matrix binary, least binary"
+        thresholds, "query_ids binary, query_matrix binary, least binary, needed double"
     )
     by_length = _in_blocks(vectors.repartitionByRange(blocks, F.desc("length"), "id").sortWithinPartitions(F.desc("length")), width, "row")
-    pairs = stored(queries, "vectors-queries").crossJoin(stored(by_length, "vectors-blocks"))
+    # Blocks whose longest vector is too short for every query of a block never meet it.
+    in_reach = F.col("row_longest") * (1 + 2 * _SLACK) >= F.col("needed")
+    pairs = stored(queries, "vectors-queries").join(stored(by_length, "vectors-blocks"), in_reach)
+    pairs = pairs.select("query_ids", "query_matrix", "least", "row_ids", "row_matrix")
 
     def search(batches):
         rotation = shared.value[2]
