@@ -48,6 +48,8 @@ FIRST_REGIONS = 16
 # The largest groups of equal sets, of which only one document takes part.
 LISTED_GROUPS = 100_000
 PARITY_BITS = 2048
+# Sets larger than PARITY_BITS also have a wide sketch of a bit or two for each shingle, up to this size.
+MOST_WIDE_BITS = 1 << 22
 # So many documents are sketched at a time: a sketch is wide, however short its text.
 BLOCK_ROWS = 1024
 # Sketches fold to fewer bits where many pairs are looked at.
@@ -59,9 +61,14 @@ def window_size(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def _parity_bits(own: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` parts of a set, a power of two, whether its number of shingles is odd."""
+    return (np.bincount((own >> np.uint64(42)).view(np.int64) % bits, minlength=bits) & 1).astype(np.uint8)
+
+
 def _described(rows: DataFrame) -> DataFrame:
-    """For each document its number of shingles, a fingerprint and a parity sketch of its set; and, in rows of their own, common shingles."""
-    names = ["id", "n", "fingerprint", "parity", "common"]
+    """For each document its number of shingles, a fingerprint and parity sketches of its set; and, in rows of their own, common shingles."""
+    names = ["id", "n", "fingerprint", "parity", "wide", "common"]
     bounds = np.arange(SLICES, dtype=np.uint64) * np.uint64(2**64 // SLICES)
 
     def common(sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -71,7 +78,7 @@ def _described(rows: DataFrame) -> DataFrame:
             values, counts = np.unique(np.concatenate([own[cut[i] : cut[i + 1]] for own, cut in zip(sets, cuts, strict=True)]), return_counts=True)
             found.append(values[counts >= COMMON_DOCUMENTS])
         values = pa.array(np.concatenate(found).view(np.int64))
-        empty = [pa.nulls(len(values), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+        empty = [pa.nulls(len(values), kind) for kind in (*[pa.int64()] * 3, *[pa.list_(pa.int64())] * 2)]
         return pa.RecordBatch.from_arrays([*empty, values], names)
 
     def describe(batches):
@@ -79,17 +86,20 @@ def _described(rows: DataFrame) -> DataFrame:
         pa.default_memory_pool().release_unused()
         kept, size = [], 0
         for block in text_blocks(batches, rows=BLOCK_ROWS):
-            counts, prints, parities = [], [], np.zeros((block.num_rows, PARITY_BITS), dtype=np.uint8)
+            counts, prints, wide, parities = [], [], [], np.zeros((block.num_rows, PARITY_BITS), dtype=np.uint8)
             for i, own in enumerate(shingle_sets(block.column("text"))):
                 counts.append(len(own))
                 prints.append(mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64))
-                parities[i] = np.bincount((own >> np.uint64(50)).view(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+                parities[i] = _parity_bits(own, PARITY_BITS)
+                bits = min(1 << (len(own) - 1).bit_length(), MOST_WIDE_BITS) if len(own) > PARITY_BITS else 0
+                wide.append(np.packbits(_parity_bits(own, bits)).view(np.int64) if bits else None)
                 kept.append(own)
                 size += len(own)
             words = np.packbits(parities, axis=1).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(block.num_rows + 1) * words.shape[1], pa.int32()), pa.array(words.reshape(-1)))
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(counts, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), lists, pa.nulls(block.num_rows, pa.int64())],
+                [block.column("id"), pa.array(counts, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), lists]
+                + [pa.array(wide, pa.list_(pa.int64())), pa.nulls(block.num_rows, pa.int64())],
                 names,
             )
             if size >= STRETCH_SHINGLES:
@@ -98,7 +108,7 @@ def _described(rows: DataFrame) -> DataFrame:
         if kept:
             yield common(kept)
 
-    return rows.mapInArrow(describe, "id long, n long, fingerprint long, parity array<long>, common long")
+    return rows.mapInArrow(describe, "id long, n long, fingerprint long, parity array<long>, wide array<long>, common long")
 
 
 def _windows(rows: DataFrame, described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -185,11 +195,36 @@ def _candidates(windows: DataFrame, percent: int) -> DataFrame:
     return sorted_windows.mapInArrow(pairs, "a long, b long, region long")
 
 
+def _near_enough(a: str, b: str, percent: int, differ: Column) -> Column:
+    """False only for pairs that can't be linked if their sets differ in so many shingles at least."""
+    sum_n = F.col(f"n_{a}") + F.col(f"n_{b}")
+    return (100 + percent) * (sum_n - differ) >= 2 * percent * sum_n
+
+
 def _may_link(a: str, b: str, percent: int, words: int) -> Column:
     """False only for pairs that are too far apart: two sets differ at least where their parity sketches do."""
     differ = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(words))
-    sum_n = F.col(f"n_{a}") + F.col(f"n_{b}")
-    return (100 + percent) * (sum_n - differ) >= 2 * percent * sum_n
+    return _near_enough(a, b, percent, differ)
+
+
+def _long_may_link(a: str, b: str, percent: int) -> Column:
+    """The same by wide sketches, as those of fixed size tell nothing about large sets.
+
+    The wider of two sketches folds to the width of the other. True where one
+    has none, or where one is over twice as wide as the other.
+    """
+    left, right = F.col(f"wide_{a}"), F.col(f"wide_{b}")
+    width, most = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
+
+    def word(sketch: Column, i: Column) -> Column:
+        return F.get(sketch, i).bitwiseXOR(F.coalesce(F.get(sketch, i + width), F.lit(0).cast("long")))
+
+    def add(total: Column, i: Column) -> Column:
+        return total + F.bit_count(word(left, i).bitwiseXOR(word(right, i)))
+
+    differ = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add)
+    comparable = left.isNotNull() & right.isNotNull() & (most <= 2 * width)
+    return F.when(comparable, _near_enough(a, b, percent, differ)).otherwise(True)
 
 
 def _folded(parity: str) -> Column:
@@ -213,9 +248,10 @@ def _compared(pairs: DataFrame, rows: DataFrame, documents: DataFrame, percent:
     both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
     pairs = stored(both.where(_may_link("a", "b", percent, FOLDED_WORDS)).select("a", "b"), "near-pairs")
     # Only the documents of pairs that are left show their whole sketches.
-    own = with_keys(documents.select("id", "n", "parity"), _ids_of(pairs), "id")
-    both = pairs.join(own.toDF("a", "n_a", "parity_a"), "a").join(own.toDF("b", "n_b", "parity_b"), "b")
-    pairs = stored(both.where(_may_link("a", "b", percent, PARITY_BITS // 64)).select("a", "b"), "near-pairs")
+    own = with_keys(documents.select("id", "n", "parity", "wide"), _ids_of(pairs), "id")
+    both = pairs.join(own.toDF("a", "n_a", "parity_a", "wide_a"), "a").join(own.toDF("b", "n_b", "parity_b", "wide_b"), "b")
+    both = both.where(_may_link("a", "b", percent, PARITY_BITS // 64)).where(_long_may_link("a", "b", percent))
+    pairs = stored(both.select("a", "b"), "near-pairs")
 
     def sets(batches):
         for block in text_blocks(batches):
@@ -303,8 +339,7 @@ def near_copies(documents: DataFrame, percent: int = PERCENT, key: str = "doc_id
     groups = whole.where("n > 0").groupBy(*same).agg(F.min("id").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
     groups = stored(groups, "near-groups")
     whole = whole.join(groups.drop("copies"), same, "left").withColumn("kept", F.coalesce("kept", "id"))
-    whole = stored(whole, "near-documents")
-    chosen = whole.where("id = kept").dropDuplicates(["id"]).select("id", "n", "parity", _folded("parity").alias("folded"))
+    chosen = whole.where("id = kept").dropDuplicates(["id"]).select("id", "n", "parity", "wide", _folded("parity").alias("folded"))
     chosen = stored(chosen, "near-chosen")
 
     met = stored(_candidates(_windows(rows, described, groups, percent), percent), "near-met")
