@@ -93,10 +93,15 @@ def reading_status_labels(readings: DataFrame, outlier_above: float = 250) -> Da
 
 
 def duplicate_events_report(readings: DataFrame) -> DataFrame:
-    """Event ids landed more than once: copies, distinct payloads, landing span, files."""
+    """Event ids landed more than once: copies, distinct payloads, landing span, files.
+
+    Repeated ids are found by their one column first, as only few rows need the
+    costly distinct counts.
+    """
     payload = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS])
+    repeated = readings.filter(F.col("event_uuid").isNotNull()).groupBy("event_uuid").count().filter(F.col("count") > 1)
     return (
-        readings.filter(F.col("event_uuid").isNotNull())
+        readings.join(repeated.select("event_uuid"), "event_uuid", "left_semi")
         .groupBy("event_uuid")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -105,7 +110,6 @@ def duplicate_events_report(readings: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed_at"),
             F.count_distinct("source_file").alias("distinct_files"),
         )
-        .filter(F.col("copies") > 1)
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from telemetry_engine.operators import gold as gold_ops
 from telemetry_engine.operators import monitoring, quality
 from telemetry_engine.plans import common, monitoring as mon_plans
+from telemetry_engine.sources.sinks import write_silver
 from telemetry_engine.sources.tables import read_table
 
 
@@ -46,3 +47,10 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
 def test_ops_snapshot_single_pass(spark, sf001):
     plan = _plan(monitoring.ops_snapshot(common.silver(spark, sf001), "2025-04-01T00:00:00"))
     assert plan.count("FileScan parquet") <= 2
+
+
+def test_partitioned_silver_has_few_files(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=16).select("id", (F.col("id") % 5).alias("day"))
+    write_silver(rows, str(tmp_path / "silver"), ["day"])
+    assert len(list((tmp_path / "silver").glob("day=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "silver")).count() == 4000
