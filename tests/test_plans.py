@@ -54,3 +54,9 @@ def test_partitioned_silver_has_few_files(spark, tmp_path):
     write_silver(rows, str(tmp_path / "silver"), ["day"])
     assert len(list((tmp_path / "silver").glob("day=*/*.parquet"))) == 5
     assert spark.read.parquet(str(tmp_path / "silver")).count() == 4000
+
+
+def test_gold_shuffles_readings_by_bucket_once(spark, sf001):
+    metrics = gold_ops.fatigue_metrics(common.stored_silver(spark, sf001))
+    metrics.collect()
+    assert "ReusedExchange" in metrics._jdf.queryExecution().executedPlan().toString()
