@@ -22,6 +22,8 @@ from telemetry_engine.llm.storage import stored
 from telemetry_engine.llm.words import lower_ascii, text_blocks, text_bytes
 
 CHUNK = 65_536
+# Texts are hashed so many bytes at a time: each byte takes many times its size then.
+BLOCK_BYTES = 512 << 10
 # Two primes below 2**31 with a base for each; together they give 62 bits.
 FIELDS = ((2_147_483_647, 911_382_323), (2_147_483_629, 972_663_749))
 
@@ -68,7 +70,7 @@ def fingerprints(data: np.ndarray, rows: np.ndarray, powers: list[np.ndarray], f
 def _fingerprinted(rows: DataFrame, fields) -> DataFrame:
     def read(batches):
         powers = [base_powers(*field) for field in fields]
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=BLOCK_BYTES):
             data, places = text_bytes(block.column("text"))
             data = lower_ascii(data)
             digests = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(places[:-1], places[1:], strict=True)]
@@ -85,7 +87,7 @@ def _different(rows: DataFrame, groups: DataFrame, members: DataFrame) -> DataFr
     """Ids of members whose text differs from that of their group's chosen document."""
 
     def cut(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=BLOCK_BYTES):
             data, places = text_bytes(block.column("text"))
             data, at, number, chunk = lower_ascii(data), [], [], []
             for i, (start, end) in enumerate(zip(places[:-1].tolist(), places[1:].tolist(), strict=True)):
