@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_engine.llm.storage import limit_batches
 from telemetry_engine.llm.words import text_blocks, text_bytes, word_hashes
 
 # At most so many labelled documents vote, and are sent to every executor.
@@ -114,6 +115,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, key: st
 
     Returns None if there are none.
     """
+    limit_batches(documents.sparkSession)
     chosen = labels.where(F.col(label).isNotNull() & usable).groupBy(F.col(key).alias("id")).agg(F.max(label).alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(MOST_LABELLED)
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
