@@ -60,3 +60,26 @@ def test_gold_shuffles_readings_by_bucket_once(spark, sf001):
     metrics = gold_ops.fatigue_metrics(common.stored_silver(spark, sf001))
     metrics.collect()
     assert "ReusedExchange" in metrics._jdf.queryExecution().executedPlan().toString()
+
+
+def test_leaderboard_rank_and_order_share_one_shuffle(spark, sf001, tmp_path):
+    common.silver(spark, sf001).write.parquet(str(tmp_path / "silver"))
+    silver = spark.read.parquet(str(tmp_path / "silver"))
+    exchanges = [line for line in _plan(gold_ops.fatigue_leaderboard(silver)).splitlines() if "Exchange" in line]
+    assert sum("rangepartitioning" in line for line in exchanges) == 1
+    assert not any("hashpartitioning" in line and "speed_kph" in line for line in exchanges)
+
+
+def test_crowded_seconds_rank_as_others(spark):
+    # Made-up readings: five in one second, two in the next, three without a time; speeds repeat, one is missing.
+    speeds = [3.0, 1.0, 3.0, None, 2.0, 5.0, 4.0, 7.0, 7.0, 6.0]
+    times = [f"2025-03-05T10:00:00.{i}" for i in range(5)] + ["2025-03-05T10:00:01"] * 2 + [None, "", "soon"]
+    rows = [(f"a{i % 3}", f"e{i}", "n", "c", "t", times[i], speeds[i], 100.0, "0,0") for i in range(10)]
+    names = "athlete_id string, event_uuid string, name string, country string, team string, timestamp string, speed double, heart_rate double, location string"
+    silver = spark.createDataFrame(rows, names)
+    metrics = gold_ops.fatigue_metrics(silver)
+    ranks = [
+        {r.event_uuid: r.current_rank for r in gold_ops.rank_by_time(metrics, silver, by_range, most).collect()}
+        for by_range in (True, False) for most in (1, 2, 1_000_000)
+    ]
+    assert ranks == [{"e0": 1, "e1": 3, "e2": 1, "e3": 4, "e4": 2, "e5": 1, "e6": 2, "e7": 1, "e8": 1, "e9": 2}] * 6
