@@ -3,7 +3,9 @@
 Byte-pair tokenizers never merge across a gap between words, so a text can be
 cut in front of each run of white space and every piece encoded alone. Pieces
 are known by their 64-bit hash. A piece that a worker has not met is encoded
-by the tokenizers library and kept, up to a fixed number of pieces.
+by the tokenizers library and kept, up to a fixed number of pieces. The words,
+numbers and marks in pieces are kept as Python objects, which take ten times the
+memory: only so many that a worker stays small.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from tokenizers import Tokenizer
 
 from telemetry_engine.llm.words import hash_spans, lower_ascii, text_bytes, word_spans
 
+MOST_PIECES = 500_000
+MOST_PARTS = 50_000
+
 # Letters that normalisation leaves alone and whose lower case is one letter.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = r"!-&(-/:-@\[-`{-~"
@@ -40,7 +45,7 @@ class PieceEncoder:
     others take the library's whole way.
     """
 
-    def __init__(self, tokenizer_json: str, spaced: bool, most: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, spaced: bool, most: int = MOST_PIECES):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.spaced, self.most = self.tokenizer.model, spaced, most
         lead, digits = (" ?", "+") if spaced else ("", "")
@@ -86,6 +91,8 @@ class PieceEncoder:
         return found
 
     def _part(self, part: str) -> list[int]:
+        if len(self._parts) >= MOST_PARTS:
+            self._parts.clear()
         letters = part if part.isalpha() and part.isascii() else part.encode().decode("latin-1").translate(self._letters)
         ids = self._parts[part] = [token.id for token in self.model.tokenize(letters)]
         return ids
